@@ -44,7 +44,8 @@ SELECT
   CAST(f.Stock_units AS BIGINT) * f.Price AS FACT_VALUE_stock_value,
   CAST(NULL AS VARCHAR) AS FACT_VALUE_total_stock_price_eur_value,
   f.file_name AS METADATA_TECHNICAL_file_name,
-  f.load_timestamp AS METADATA_TECHNICAL_file_creation_date
+  f.load_timestamp AS METADATA_TECHNICAL_file_creation_date,
+  current_timestamp AS METADATA_TECHNICAL_load_timestamp
 FROM silver f
 LEFT JOIN markets m ON f.Market_code = m.market_code3
 LEFT JOIN calendar_days d ON CAST(strftime(f.date_reported, '%Y%m%d') AS INTEGER) = d.date_code
