@@ -24,9 +24,14 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
+def with_layers(body: str) -> str:
+    """A statement over ``bronze`` and ``silver`` made self-contained."""
+    prefix = f"WITH bronze AS ({_read('bronze_rows')}), silver AS ({_read('silver_rows')})"
+    return f"{prefix}\nSELECT * FROM ({body.strip().rstrip(';')})"
+
+
 def reference_sql(name: str) -> str:
     body = _read(name)
     if name in ("bronze_rows",):
         return body
-    prefix = f"WITH bronze AS ({_read('bronze_rows')}), silver AS ({_read('silver_rows')})"
-    return f"{prefix}\nSELECT * FROM ({body})"
+    return with_layers(body)
