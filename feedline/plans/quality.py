@@ -466,3 +466,19 @@ def bronze_rerun_guard(spark: SparkSession, tables_dir: str, previous_run: datet
     latest = keep_latest(deliveries, ["file_path"], ["received_at"])
     return objects.join(latest, objects["object_path"] == latest["file_path"], "inner") \
         .select("object_path", "created_at", "rows")
+
+
+def distributor_dedup_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store codes that are one physical store: linked by code or by name and city, transitively."""
+    from feedline.operators.components import min_label_components
+
+    stores = read_table(spark, tables_dir, STORES)
+    name_city = F.when(F.col("store_name").isNotNull() & F.col("city").isNotNull(),
+                       F.concat(F.lit("n|"), F.lower(F.trim("store_name")), F.lit("|"), F.lower(F.trim("city"))))
+    by_code = stores.select(F.col("store_code").alias("node"), F.concat(F.lit("c|"), "store_code").alias("group"))
+    by_name = stores.select(F.col("store_code").alias("node"), name_city.alias("group")) \
+        .where(F.col("group").isNotNull())
+    labels = min_label_components(by_code.unionByName(by_name))
+    w = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(w, "label").select(F.col("node").alias("store_code"), F.col("label").alias("group_id"),
+                                          "group_size")
