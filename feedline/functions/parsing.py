@@ -21,11 +21,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Largest digit count that always fits the type, and the open range a truncated value must lie in.
+_FAST_DIGITS = {"int": 9, "bigint": 18}
+_RANGE = {"int": (-2147483649, 2147483648), "bigint": (-9223372036854775809, 9223372036854775808)}
+
+
 def lenient_integer(c: Column | str, type_name: str) -> Column:
-    """Parse text into ``int`` or ``bigint``; null when unreadable or out of range."""
+    """Parse text into ``int`` or ``bigint``; null when unreadable or out of range.
+
+    Plain short integers (the common case) are cast directly; everything else
+    goes through an exact decimal and a range check, so no cast can fail and
+    nothing depends on the ANSI setting.
+    """
     t = F.trim(_col(c))
+    simple = t.rlike(rf"^[+-]?[0-9]{{1,{_FAST_DIGITS[type_name]}}}$")
     exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
-    return exact.try_cast(type_name)
+    lo, hi = _RANGE[type_name]
+    in_range = (exact > F.lit(str(lo)).cast("decimal(38,0)")) & (exact < F.lit(str(hi)).cast("decimal(38,0)"))
+    return F.when(simple, t.cast(type_name)).otherwise(F.when(in_range, exact.cast(type_name)))
 
 
 def number_parses(c: Column | str, type_name: str) -> Column:
