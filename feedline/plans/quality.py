@@ -482,3 +482,18 @@ def distributor_dedup_fixpoint(spark: SparkSession, tables_dir: str) -> DataFram
     w = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(w, "label").select(F.col("node").alias("store_code"), F.col("label").alias("group_id"),
                                           "group_size")
+
+
+def currency_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver lines whose currency is not the local currency of their market, per distributor.
+
+    Currencies compare after trimming and ignoring case; rows of markets
+    absent from the market dimension and rows without a currency are left out.
+    """
+    s = silver_rows(spark, tables_dir).where(F.col("Currency").isNotNull())
+    m = read_table(spark, tables_dir, MARKETS).select(F.col("market_code3").alias("__m"), "local_currency")
+    mb, _ = bounded_broadcast(m)
+    j = s.join(mb, s["Market_code"] == mb["__m"])
+    bad = j.where(F.upper(F.trim("Currency")) != F.upper(F.col("local_currency")))
+    return bad.groupBy("Market_code", "Distributor_code", F.col("Currency").alias("reported_currency"),
+                       F.col("local_currency").alias("expected_currency")).agg(F.count(F.lit(1)).alias("rows"))

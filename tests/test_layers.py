@@ -14,7 +14,8 @@ def test_silver_rows_match_reference(spark, sf01):
 
 def test_gold_rows_match_reference(spark, sf01):
     gold = layers.gold_rows(spark, sf01).drop("METADATA_TECHNICAL_load_timestamp")
-    assert_same_rows(gold, duck(sf01, reference_sql("gold_refresh")))
+    expected = duck(sf01, reference_sql("gold_refresh")).drop(columns=["METADATA_TECHNICAL_load_timestamp"])
+    assert_same_rows(gold, expected)
 
 
 def test_gold_refresh_writes_nested_table(spark, sf001):
