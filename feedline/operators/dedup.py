@@ -30,6 +30,6 @@ def keep_latest(df: DataFrame, key: Sequence[str] = BUSINESS_KEY,
 
 
 def dedup_silver(silver_rows: DataFrame, with_brand: bool = False) -> DataFrame:
-    """Silver winners under the reference key, or the key that includes the brand."""
+    """Silver winners under the standard business key, or the key that includes the brand."""
     key = BUSINESS_KEY_WITH_BRAND if with_brand else BUSINESS_KEY
     return keep_latest(silver_rows, key, WINNER_ORDER)

@@ -57,7 +57,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def twin_ean_dedup_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the brand-keyed dedup that the reference key discards, with the winning brand.
+    """Rows of the brand-keyed dedup that the standard business key discards, with the winning brand.
 
     The overall winner of a key is the best of its per-brand winners, so one
     window over the brand-keyed rows ranks them and names the winner.

@@ -4,15 +4,15 @@ from feedline.plans.reference_sql import reference_sql
 from tests.helpers import assert_same_rows, duck
 
 
-def test_bronze_rows_match_reference(spark, sf01):
+def test_bronze_rows_match_reference_sql(spark, sf01):
     assert_same_rows(bronze_rows(spark, sf01), duck(sf01, reference_sql("bronze_load")))
 
 
-def test_silver_rows_match_reference(spark, sf01):
+def test_silver_rows_match_reference_sql(spark, sf01):
     assert_same_rows(silver_rows(spark, sf01), duck(sf01, reference_sql("silver_full_rebuild")))
 
 
-def test_gold_rows_match_reference(spark, sf01):
+def test_gold_rows_match_reference_sql(spark, sf01):
     gold = layers.gold_rows(spark, sf01).drop("METADATA_TECHNICAL_load_timestamp")
     expected = duck(sf01, reference_sql("gold_refresh")).drop(columns=["METADATA_TECHNICAL_load_timestamp"])
     assert_same_rows(gold, expected)
