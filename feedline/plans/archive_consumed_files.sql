@@ -1,4 +1,4 @@
-WITH r AS (SELECT strftime(CAST(max(created_at) AS DATE), '%Y-%m-%d') AS d FROM landing_objects),
+WITH r AS (SELECT strftime(CAST(timezone('UTC', max(created_at)) AS DATE), '%Y-%m-%d') AS d FROM landing_objects),
 s AS (
   SELECT object_path AS src,
          CASE WHEN starts_with(object_path, 'landing/') THEN 'landing' ELSE 'transformed' END AS zone,

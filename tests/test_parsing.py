@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedline.functions.calendar import iso_week, iso_year, week_monday
 from feedline.functions.parsing import date_from_file_name, date_text_of, distributor_of_file, lenient_integer
