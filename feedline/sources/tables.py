@@ -22,6 +22,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_dimension(spark: SparkSession, source: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """A dimension from any Spark source: a catalog table (``fmt="table"``) or a path/format pair.
+
+    A read failure is fatal, so a run never enriches against a missing dimension.
+    """
+    if fmt == "table":
+        return spark.table(source)
+    return spark.read.format(fmt).options(**(options or {})).load(source)
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines as delivered: file path, arrival time and the ten text cells."""
     return read_table(spark, tables_dir, FEED_TABLE)

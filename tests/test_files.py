@@ -111,3 +111,11 @@ def test_bronze_appends_and_silver_rewrites_only_its_dates(spark, sf001, tmp_pat
     after = read_silver(spark, silver_root)
     assert sorted(after.where(F.col("date_reported") == dates[1]).collect()) == other
     assert after.count() == total  # replays in bronze are absorbed by the dedup
+
+
+def test_dimension_reader_takes_any_format(spark, sf001, tmp_path):
+    from feedline.sources.tables import read_dimension
+    markets = spark.read.parquet(f"{sf001}/markets.parquet")
+    markets.write.json(str(tmp_path / "markets_json"))
+    back = read_dimension(spark, str(tmp_path / "markets_json"), "json")
+    assert sorted(r["market_code3"] for r in back.collect()) == sorted(r["market_code3"] for r in markets.collect())
