@@ -48,7 +48,7 @@ def _run(spark: SparkSession, stream: DataFrame, table: str, key: list[str], par
 def late_file_alerts(spark: SparkSession, source_dir: str, state_root: str, grace_hours: int = 48,
                      allowed_delay: str = "6 hours") -> None:
     """Alerts for deliveries arriving later than ``grace_hours`` after their report date."""
-    feed = feed_stream(spark, source_dir, files_per_trigger=8).withWatermark("received_at", allowed_delay)
+    feed = feed_stream(spark, source_dir, files_per_trigger=2).withWatermark("received_at", allowed_delay)
     per_delivery = feed.groupBy("file_path", "received_at").agg(F.count(F.lit(1)).alias("lines"))
     d = date_from_file_name(file_name_of("file_path"))
     start = F.unix_date(d).cast("bigint") * MICROS_PER_DAY
@@ -70,7 +70,7 @@ def late_alerts_table(spark: SparkSession, state_root: str) -> DataFrame:
 
 def arrival_windows(spark: SparkSession, source_dir: str, state_root: str, allowed_delay: str = "6 hours") -> None:
     """Files and lines per arrival hour and market, each hour closed by the watermark."""
-    feed = feed_stream(spark, source_dir, files_per_trigger=8).withWatermark("received_at", allowed_delay)
+    feed = feed_stream(spark, source_dir, files_per_trigger=2).withWatermark("received_at", allowed_delay)
     g = feed.groupBy(F.window("received_at", "1 hour").alias("w"),
                      F.substring("Distributor_code", 1, 3).alias("market")).agg(
         F.size(F.collect_set("file_path")).cast("bigint").alias("files"),
