@@ -8,17 +8,19 @@ machine-local folder is used only for a local-mode session that names none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set for local sessions only)."""
+    """The shared checkpoint folder of the session, as a full URI (set for local sessions only).
+
+    A path without a scheme is one of Spark's default file system, which may not be the local disk.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -30,12 +32,28 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="feedline-")
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    fs, path = _hadoop_path(spark, root)
+    return fs.makeQualified(path).toString().rstrip("/")
+
+
+def _hadoop_path(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
-    path = f"{shared_root(spark)}/feedline-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    location = f"{shared_root(spark)}/feedline-runs/{job}-{uuid.uuid4().hex[:12]}"
+    fs, path = _hadoop_path(spark, location)
+    fs.mkdirs(path)
+    return location
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps read files that every executor sees instead of repeating the work.
+    """
+    location = f"{new_run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
