@@ -176,12 +176,14 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
 
 def train_models(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
                  id_column: str = "doc_id", docs_per_language: int = 4000, max_languages: int = 200,
-                 false_rejections: float = 0.001, margin: float = 1.5) -> LanguageModels:
+                 false_rejections: float = 0.001, margin: float = 1.5, always_allowed: float = 0.75) -> LanguageModels:
     """Fit the models on about ``docs_per_language`` documents of each of the most frequent languages.
 
     The documents are chosen by a hash of their ids; a tenth of them is kept
     back to calibrate the rejection, which would reject ``false_rejections`` of
-    these before ``margin`` widens the limit.  Rows without a language or a text
+    these before ``margin`` widens the limit.  An entropy of up to
+    ``always_allowed`` nats per character above the usual one is never too high
+    for a long text, so few labelled documents don't make the limit tight.  Rows without a language or a text
     are left out.  Without labelled rows there are no languages, and every text
     is unknown.
     """
@@ -223,7 +225,8 @@ def train_models(labelled: DataFrame, text_column: str = "text", language_column
         usual = float(np.average(g["entropy"], weights=np.minimum(g["n"], SETTLED)))
         excess = (g["entropy"] - usual) * np.sqrt(np.minimum(g["n"], SETTLED))
         models.usual[language] = usual
-        models.limit[language] = margin * max(1.0, float(np.quantile(excess, 1 - false_rejections)))
+        models.limit[language] = max(always_allowed * SETTLED ** 0.5,
+                                     margin * float(np.quantile(excess, 1 - false_rejections)))
     return models
 
 
