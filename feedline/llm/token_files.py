@@ -44,8 +44,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Encode every text, append ``end_id`` and write the files to ``path``.
 
     Null and empty texts are stored as the end id alone.  Rows that repeat an
-    id are all stored.  The dictionary is trained on ``sample_docs`` documents,
-    chosen by a hash of their ids.
+    id are all stored.  The dictionary is trained on about ``sample_docs``
+    documents, chosen by a hash of their ids.
     """
     spark = docs.sparkSession
     rows = documents_of(docs, id_column, text_column)
@@ -62,7 +62,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         trained = train_dictionary(samples)
         yield {"bytes": [trained], "sha256": [hashlib.sha256(trained).hexdigest()]}
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).select("text").coalesce(1)
+    spread = 1 << 40
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < spread * sample_docs // max(rows.count(), sample_docs)
+    sample = rows.where(chosen).select("text").coalesce(1)
     map_rows(sample, train, "bytes binary, sha256 string").write.parquet(f"{path}/dictionary")
     dictionary = spark.read.parquet(f"{path}/dictionary").first()
     trained, sha256 = (bytes(dictionary["bytes"]), dictionary["sha256"]) if dictionary else (b"", "")
