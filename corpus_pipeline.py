@@ -24,7 +24,6 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that earlier ones have; one of which nothing stays goes."""
-    spans = line_dedup.repeated_line_spans(docs)
     found = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
     return docs.select(others).join(found.select("doc_id", "text"), "doc_id").withColumn(
