@@ -1,87 +1,67 @@
-"""Stateful streaming aggregations over arriving deliveries.
-
-Both jobs aggregate with a watermark on the arrival time and emit in update
-mode into a table upserted by key inside ``foreachBatch``: each update
-carries the full current value of its key, so replaying a batch rewrites the
-same rows (no double counting), and a key's state is dropped once the
-watermark passes it (late arrivals beyond the allowed delay are the only
-rows that could be lost, and the delay is a parameter).
+"""Counts of deliveries as they arrive, however late or out of order.
+
+Each micro-batch adds its own partial counts as one folder of a table, named
+by the batch, so a replayed batch overwrites what it wrote before.  Readers add
+the partial counts up by key.  No row depends on a watermark, so none is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.parsing import date_from_file_name, file_name_of
-from feedline.sinks.files import exists, filesystem
-from feedline.sinks.tables import overwrite_partitions
 from feedline.streaming.ingest import feed_stream
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
+ALERT_COUNTS = "file_path string, received_at timestamp, lines bigint"
+WINDOW_COUNTS = "window_start timestamp, market string, file_path string, lines bigint"
 
-def _upsert(spark: SparkSession, updates: DataFrame, table: str, key: list[str], part: str) -> None:
-    """Replace rows of ``table`` by key with the update rows (partition-scoped rewrite)."""
-    if updates.isEmpty():
-        return
-    staged = f"{table}_staging"
-    fs, base = filesystem(table)
-    pool = updates
-    if exists(fs, base):
-        parts = [r[0] for r in updates.select(part).distinct().collect()]
-        old = spark.read.parquet(table).where(F.col(part).isin(parts))
-        pool = old.join(updates.select(*key), [old[k].eqNullSafe(updates[k]) for k in key], "left_anti") \
-            .select(*updates.columns).unionByName(updates)
-    pool.write.mode("overwrite").parquet(staged)
-    overwrite_partitions(spark.read.parquet(staged), table, [part])
-
-
-def _run(spark: SparkSession, stream: DataFrame, table: str, key: list[str], part: str, checkpoint: str) -> None:
-    q = (stream.writeStream.outputMode("update")
-         .foreachBatch(lambda df, eid: _upsert(spark, df, table, key, part))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def late_file_alerts(spark: SparkSession, source_dir: str, state_root: str, grace_hours: int = 48,
-                     allowed_delay: str = "6 hours") -> None:
-    """Alerts for deliveries arriving later than ``grace_hours`` after their report date."""
-    feed = feed_stream(spark, source_dir, files_per_trigger=2).withWatermark("received_at", allowed_delay)
-    per_delivery = feed.groupBy("file_path", "received_at").agg(F.count(F.lit(1)).alias("lines"))
-    d = date_from_file_name(file_name_of("file_path"))
-    start = F.unix_date(d).cast("bigint") * MICROS_PER_DAY
-    after = F.unix_micros("received_at") - start
-    alerts = per_delivery.select("file_path", "received_at", d.alias("date_reported"), "lines",
-                                 ((after - MICROS_PER_DAY) / MICROS_PER_HOUR).cast("bigint").alias("hours_late"),
-                                 F.to_date("received_at").alias("arrival_day"),
-                                 (after > F.lit(grace_hours) * MICROS_PER_HOUR).alias("__late"))
-    late = alerts.where(d.isNotNull() & F.col("__late")).drop("__late")
+
+def _count_batches(spark: SparkSession, source_dir: str, table: str, schema: str, checkpoint: str,
+                   count: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``count`` of every new micro-batch to its own folder of ``table``."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/batch=-1")
+    query = (feed_stream(spark, source_dir, files_per_trigger=2).writeStream
+             .foreachBatch(lambda df, n: count(df).write.mode("overwrite").parquet(f"{table}/batch={n}"))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def late_file_alerts(spark: SparkSession, source_dir: str, state_root: str) -> None:
+    """Count the lines of each delivery; ``late_alerts_table`` tells which are late."""
     root = state_root.rstrip("/")
-    _run(spark, late, f"{root}/late_alerts", ["file_path", "received_at"], "arrival_day",
-         f"{root}/_checkpoints/late_alerts")
+    _count_batches(spark, source_dir, f"{root}/deliveries", ALERT_COUNTS, f"{root}/_checkpoints/deliveries",
+                   lambda df: df.groupBy("file_path", "received_at").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def late_alerts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root.rstrip('/')}/late_alerts").select(
-        "file_path", "received_at", "date_reported", "hours_late", "lines")
+def late_alerts_table(spark: SparkSession, state_root: str, grace_hours: int = 48) -> DataFrame:
+    """Deliveries that arrived later than ``grace_hours`` after the start of their report date."""
+    counts = spark.read.schema(ALERT_COUNTS).parquet(f"{state_root.rstrip('/')}/deliveries")
+    d = date_from_file_name(file_name_of("file_path"))
+    after = F.unix_micros("received_at") - F.unix_date(d).cast("bigint") * MICROS_PER_DAY
+    late = counts.where(d.isNotNull() & (after > F.lit(grace_hours) * MICROS_PER_HOUR))
+    return late.groupBy("file_path", "received_at").agg(F.sum("lines").alias("lines")).select(
+        "file_path", "received_at", d.alias("date_reported"),
+        ((after - MICROS_PER_DAY) / MICROS_PER_HOUR).cast("bigint").alias("hours_late"), "lines")
 
 
-def arrival_windows(spark: SparkSession, source_dir: str, state_root: str, allowed_delay: str = "6 hours") -> None:
-    """Files and lines per arrival hour and market, each hour closed by the watermark."""
-    feed = feed_stream(spark, source_dir, files_per_trigger=2).withWatermark("received_at", allowed_delay)
-    g = feed.groupBy(F.window("received_at", "1 hour").alias("w"),
-                     F.substring("Distributor_code", 1, 3).alias("market")).agg(
-        F.size(F.collect_set("file_path")).cast("bigint").alias("files"),
-        F.count(F.lit(1)).alias("lines"))
-    out = g.select(F.col("w.start").alias("window_start"), "market", "files", "lines",
-                   F.to_date(F.col("w.start")).alias("arrival_day"))
+def arrival_windows(spark: SparkSession, source_dir: str, state_root: str) -> None:
+    """Count the lines of each file per hour of arrival and market."""
     root = state_root.rstrip("/")
-    _run(spark, out, f"{root}/arrival_windows", ["window_start", "market"], "arrival_day",
-         f"{root}/_checkpoints/arrival_windows")
+    _count_batches(spark, source_dir, f"{root}/arrivals", WINDOW_COUNTS, f"{root}/_checkpoints/arrivals",
+                   lambda df: df.groupBy(F.date_trunc("hour", "received_at").alias("window_start"),
+                                         F.substring("Distributor_code", 1, 3).alias("market"),
+                                         "file_path").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def arrival_windows_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root.rstrip('/')}/arrival_windows").select(
-        "window_start", "market", "files", "lines")
+    """Files and lines per hour of arrival and market."""
+    counts = spark.read.schema(WINDOW_COUNTS).parquet(f"{state_root.rstrip('/')}/arrivals")
+    per_file = counts.groupBy("window_start", "market", "file_path").agg(F.sum("lines").alias("lines"))
+    return per_file.groupBy("window_start", "market").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"))
