@@ -1,4 +1,3 @@
--- DuckDB folds identifier case, so the resolved brand is named resolved_brand here (brand in the query).
 WITH m AS (SELECT ean_code, CASE WHEN count(DISTINCT brand) = 1 THEN max(brand) END AS master_brand
            FROM products GROUP BY ean_code)
 SELECT s.Market_code, s.Distributor_code, s.Retailer_code, s.Store_code, s.EAN_code, s.date_reported,

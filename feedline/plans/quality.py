@@ -83,7 +83,7 @@ def brand_fallback_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = s.join(m, s["EAN_code"] == m["__ean"], "left")
     reported = F.when(F.length(F.trim(F.col("Brand"))) > 0, F.col("Brand"))
     return j.select(*BUSINESS_KEY, "Brand", "master_brand",
-                    F.coalesce(reported, F.col("master_brand")).alias("brand"))
+                    F.coalesce(reported, F.col("master_brand")).alias("resolved_brand"))
 
 
 def _text(c) -> F.Column:
@@ -418,12 +418,10 @@ def missing_brand_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def localized_prices(products: DataFrame, markets: DataFrame) -> DataFrame:
     """Every product priced for every market: max(1, round-half-even(base x fx x uplift)).
 
-    The market list is small and fixed, so it is broadcast and each product
-    row is expanded once per market; the output is the product of the two.
+    The output is the product of the two tables.  The markets are broadcast
+    where a count proves them few; otherwise Spark pairs the partitions.
     """
-    m, small = bounded_broadcast(markets.select("market_code3", "local_currency", "fx_rate", "price_factor"))
-    if not small:
-        raise ValueError("the market dimension is too large to price every product against")
+    m, _ = bounded_broadcast(markets.select("market_code3", "local_currency", "fx_rate", "price_factor"))
     raw = F.bround(F.col("base_price") * F.col("fx_rate") * F.col("price_factor"), 0)
     return products.crossJoin(m).select(
         "market_code3", "brand", "ean_code", F.col("local_currency").alias("currency"),

@@ -30,3 +30,13 @@ def _fanout(spark, tables_dir):
     from feedline.sources.tables import read_dimensions
     return enrich(silver_rows(spark, tables_dir), read_dimensions(spark, tables_dir)).count() - \
         silver_rows(spark, tables_dir).count()
+
+
+def test_merge_equals_rebuild_where_both_sides_lack_dates(spark, sf001):
+    import datetime as dt
+
+    from feedline.plans.layers import silver_full_rebuild, silver_merge_upsert
+    whole = silver_full_rebuild(spark, sf001)
+    merged = silver_merge_upsert(spark, sf001, dt.datetime(2027, 1, 9, 4, 31, 23))
+    assert merged.where("date_reported is null").count() > 0
+    assert merged.exceptAll(whole.select(merged.columns)).isEmpty() and merged.count() == whole.count()

@@ -155,3 +155,9 @@ def test_audit_sample_bounds_and_repeatability(spark):
     for k, n in sizes.items():
         lo, hi = sample_bounds(n, 0.01)
         assert lo <= counts.get(k, 0) <= hi, (k, counts.get(k, 0))
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    links = [(f"s{i:04d}", f"g{i + d}") for i in range(300) for d in (0, 1)]
+    got = min_label_components(spark.createDataFrame(links, "node string, group string")).collect()
+    assert {(r["node"], r["label"]) for r in got} == {(f"s{i:04d}", "s0000") for i in range(300)}
