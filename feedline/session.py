@@ -32,7 +32,12 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="feedline-")
         spark.sparkContext.setCheckpointDir(root)
-    fs, path = _hadoop_path(spark, root)
+    return qualified(spark, root)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A folder's full URI, for code in tasks that doesn't know Spark's default file system."""
+    fs, path = _hadoop_path(spark, location)
     return fs.makeQualified(path).toString().rstrip("/")
 
 

@@ -5,6 +5,7 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.functions.xlsx import encode_workbook, read_sheets
@@ -119,3 +120,25 @@ def test_dimension_reader_takes_any_format(spark, sf001, tmp_path):
     markets.write.json(str(tmp_path / "markets_json"))
     back = read_dimension(spark, str(tmp_path / "markets_json"), "json")
     assert sorted(r["market_code3"] for r in back.collect()) == sorted(r["market_code3"] for r in markets.collect())
+
+
+def test_daily_run_archives_only_what_it_loaded(spark, sf001, tmp_path):
+    """Made-up workbooks: a good one, one without a column, a broken and an empty one, and two with one file name."""
+    from feedline.plans.pipeline import FilesLeftBehind, daily_run
+
+    def book(header):
+        return encode_workbook([("Norvik", header, [["1"] * len(header)])])
+
+    full = list(FEED_COLUMNS)
+    files = {"A/AAADST1_20270104.xlsx": book(full), "B/AAADST1_20270104.xlsx": book(full),
+             "A/AAADST2_20270104.xlsx": book([c for c in full if c != "Currency"]),
+             "A/AAADST3_20270104.xlsx": b"not a workbook", "A/AAADST4_20270104.xlsx": b""}
+    for name, data in files.items():
+        path = tmp_path / "zone" / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    with pytest.raises(FilesLeftBehind):
+        daily_run(spark, str(tmp_path / "zone"), sf001)
+    left = {str(p.relative_to(tmp_path / "zone" / "landing")) for p in (tmp_path / "zone" / "landing").rglob("*.xlsx")}
+    assert left == set(files) - {"A/AAADST1_20270104.xlsx"}
+    assert spark.read.parquet(str(tmp_path / "zone" / "_tables" / "gold")).count() == 1
