@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import documents_of, map_rows
+from feedline.llm.shared import map_rows, texts_of
 from feedline.session import written
 
 #: Segments with one anchor that are compared in one group.
@@ -36,13 +36,13 @@ PART_BITS = 32_768
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are read: ``split`` gives the units, ``hashes`` a 64-bit number for each, ``join`` a piece's bytes."""
+    """How a text's bytes are read: ``read`` gives a 64-bit number for each unit, and where units begin and end."""
     window: int
     gram: int  # a power of two
-    split: Callable
-    hashes: Callable
+    read: Callable
+    clean: Callable  # a piece of the text in the form in which pieces are compared
+    split: Callable  # from such a form back to its units
     join: Callable
-    parts: Callable  # from a piece's bytes back to its units
 
 
 def gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
@@ -106,8 +106,8 @@ def repeated_passages(docs: DataFrame, units: Units, compare: Callable[[list[dic
     """
     def anchors(batches):
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                hashes, *_ = segments(units.hashes(units.split(text)), units.window, units.gram)
+            for text in texts_of(batch):
+                hashes, *_ = segments(units.read(text.encode())[0], units.window, units.gram)
                 if len(hashes):
                     yield {"anchor": hashes.view(np.int64)}
 
@@ -119,16 +119,17 @@ def repeated_passages(docs: DataFrame, units: Units, compare: Callable[[list[dic
 
     def cut(batches, of_frequent):
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                parts = units.split(text)
-                anchor, at, first, n = segments(units.hashes(parts), units.window, units.gram)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts_of(batch), strict=True):
+                data = text.encode()
+                numbers, begins, ends = units.read(data)
+                anchor, at, first, n = segments(numbers, units.window, units.gram)
                 keep = np.flatnonzero(repeated.value.has(anchor) & (frequent.value.has(anchor) == of_frequent))
                 if len(keep):
                     anchor, at, first, n = anchor[keep], at[keep], first[keep], n[keep]
+                    pieces = zip(begins[first].tolist(), ends[first + n + units.window - 2].tolist(), strict=True)
                     yield {"anchor": anchor.view(np.int64), "place": (at - first).astype(np.int32),
                            "doc_id": np.full(len(keep), doc_id), "start": first, "passages": n.astype(np.int32),
-                           "content": [units.join(parts[a:a + k + units.window - 1])
-                                       for a, k in zip(first.tolist(), n.tolist(), strict=True)]}
+                           "content": [units.clean(data[a:b]) for a, b in pieces]}
 
     def compared(batches):
         group: list[dict] = []
@@ -161,10 +162,11 @@ def _of_frequent(rows: DataFrame, units: Units, later_only: bool) -> DataFrame:
         for batch in batches:
             columns = ("doc_id", "start", "n", "content")
             for doc_id, start, n, content in zip(*(batch[c].to_pylist() for c in columns), strict=True):
-                parts = units.parts(content)
+                parts = units.split(content)
                 k = len(parts) - units.window + 1
-                yield {"passage": [xxhash.xxh3_128_digest(units.join(parts[i:i + units.window])) for i in range(k)],
-                       "doc_id": [doc_id] * k, "start": range(start, start + k), "n": [n] * k}
+                digests = b"".join(xxhash.xxh3_128_digest(units.join(parts[i:i + units.window])) for i in range(k))
+                high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                yield {"high": high, "low": low, "doc_id": [doc_id] * k, "start": range(start, start + k), "n": [n] * k}
 
     rows = written(rows.withColumn("segment", F.sha2(F.concat(F.col("place").cast("string").cast("binary"),
                                                               F.col("content")), 256)), "frequent-segments")
@@ -174,13 +176,16 @@ def _of_frequent(rows: DataFrame, units: Units, later_only: bool) -> DataFrame:
     members = rows.select("segment", "doc_id", "start", "passages").join(
         kinds.where("n > 1").select("segment", "first"), "segment")
     single = written(map_rows(kinds.select("first.*", "n", "content"), passages,
-                              "passage binary, doc_id bigint, start bigint, n bigint"), "frequent-passages")
-    totals = single.groupBy("passage").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.sum("n").alias("total")).where("total > 1")
-    single = single.join(totals, "passage")
+                              "high bigint, low bigint, doc_id bigint, start bigint, n bigint"), "frequent-passages")
+    passage = single.groupBy("high", "low")
     if later_only:
+        firsts = passage.agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("kinds"))
         members = members.where(F.struct("doc_id", "start") > F.col("first"))
-        single = single.where(F.struct("doc_id", "start") > F.col("first"))
+        single = single.join(firsts.where("kinds > 1"), ["high", "low"]).where(
+            F.struct("doc_id", "start") > F.col("first"))
+    else:  # equal segments are among the members already
+        totals = passage.agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+        single = single.where("n = 1").drop("n").join(totals, ["high", "low"])
     return members.select("doc_id", "start", (F.col("start") + F.col("passages")).alias("stop")).unionByName(
         single.select("doc_id", "start", (F.col("start") + 1).alias("stop")))
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 512
+
 
 def documents_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, text) of every row; a null text counts as empty.
@@ -32,6 +34,13 @@ def map_rows(df: DataFrame, make: Callable[[Iterator[dict]], Iterator[dict]], sc
     return df.mapInArrow(run, schema)
 
 
+def texts_of(batch: dict) -> Iterator[str]:
+    """The batch's texts, of which only some are turned into strings at a time."""
+    column = batch["text"]
+    for at in range(0, len(column), ROWS_AT_ONCE):
+        yield from column[at:at + ROWS_AT_ONCE].to_pylist()
+
+
 def _arrow_type(name: str) -> pa.DataType:
     if name.startswith("array<"):
         return pa.list_(_arrow_type(name[6:-1]))

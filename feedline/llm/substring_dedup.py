@@ -12,16 +12,14 @@ the passages that can occur in it, so it isn't sent to all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 
 from feedline.llm.repeats import Units, covered, repeated_passages, with_runs
 from feedline.llm.shared import documents_of, map_rows
 
-WORDS_REMEMBERED = 1_000_000
-
 
 class SuffixAutomaton:
     """All runs of words of the texts that were added."""
@@ -96,26 +94,37 @@ def earlier_passages(group: list[dict], window: int) -> Iterator[tuple[int, int,
                     yield row["doc_id"], start, start + 1
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > WORDS_REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
+_BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+FACTOR = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of FACTOR and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.full(1 << bits, f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
 
 
-_hash_of = _WordHashes()
+def read_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word of a text, and where the words begin and end.
+
+    A word's number is a polynomial of its bytes, taken from running sums over the whole text.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    space = np.concatenate([[True], _SPACES[codes], [True]])
+    begins, ends = np.flatnonzero(space[:-1] & ~space[1:]), np.flatnonzero(~space[:-1] & space[1:])
+    powers, inverses = _powers(max(16, len(data).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[codes] * powers[:len(codes)])])
+    return (sums[ends] - sums[begins]) * inverses[begins], begins, ends
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+def one_space(piece: bytes) -> bytes:
+    return b" ".join(piece.split())
 
 
 def word_units(window: int) -> Units:
     """Words are runs of characters other than ASCII white space, unchanged."""
-    return Units(window=window, gram=4, split=lambda text: text.encode().split(),
-                 hashes=word_hashes,
-                 join=b" ".join, parts=lambda content: content.split(b" "))
+    return Units(window=window, gram=4, read=read_words, clean=one_space, split=bytes.split, join=b" ".join)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str = "doc_id",

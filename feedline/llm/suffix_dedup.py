@@ -135,13 +135,13 @@ def repeats_in_group(group: list[dict], window: int) -> Iterator[tuple[int, int,
 _BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
-def byte_hashes(data: bytes) -> np.ndarray:
-    return _BYTE_HASHES[np.frombuffer(data, np.uint8)]
+def read_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    begins = np.arange(len(data))
+    return _BYTE_HASHES[np.frombuffer(data, np.uint8)], begins, begins + 1
 
 
 def byte_units(window: int) -> Units:
-    return Units(window=window, gram=GRAM_BYTES, split=str.encode,
-                 hashes=byte_hashes, join=bytes, parts=bytes)
+    return Units(window=window, gram=GRAM_BYTES, read=read_bytes, clean=bytes, split=bytes, join=bytes)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 200, id_column: str = "doc_id",
