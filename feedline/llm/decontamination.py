@@ -18,7 +18,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import documents_of, map_rows
+from feedline.llm.shared import documents_of, map_rows, texts_of
 
 BLOCK_BYTES = 16 << 20
 
@@ -46,7 +46,7 @@ def _word_counts(rows: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     def count(batches):
         found: Counter = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch):
                 found.update(filter(vocabulary.__contains__, words_of(text)))
         yield {"word": list(found), "n": list(found.values())}
 
@@ -67,7 +67,7 @@ def _occurrences(rows: DataFrame, windows: dict[tuple[bytes, ...], set[str]]) ->
         index = shared.value
         for batch in batches:
             n_words, hits, found_items = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch):
                 words = words_of(text)
                 hit, items = set(), set()
                 for i in [i for i, word in enumerate(words) if word in index]:

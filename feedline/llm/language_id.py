@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import documents_of, map_rows
+from feedline.llm.shared import documents_of, map_rows, texts_of
 
 DISCOUNT = 0.75
 #: Letters are assumed to be one of so many where none was seen.
@@ -36,7 +36,7 @@ SETTLED = 400
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Each code point's own number if it is a letter, else that of a space."""
-    return np.array([i if chr(i).isalpha() else SPACE for i in range(0x110000)], np.uint32)
+    return np.fromiter((i if chr(i).isalpha() else SPACE for i in range(0x110000)), np.uint32, 0x110000)
 
 
 def letters_of(text: str) -> np.ndarray:
@@ -202,7 +202,7 @@ def train_models(labelled: DataFrame, text_column: str = "text", language_column
     def count(batches):
         for batch in batches:
             held: dict[str, list[np.ndarray]] = {}
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for language, text in zip(batch["lang"].to_pylist(), texts_of(batch), strict=True):
                 codes = letters_of(text)
                 if len(codes):
                     held.setdefault(language, []).append(trigrams(codes))
@@ -217,7 +217,7 @@ def train_models(labelled: DataFrame, text_column: str = "text", language_column
 
     def measure(batches):
         for batch in batches:
-            found = [models.identify(text) for text in batch["text"].to_pylist()]
+            found = [models.identify(text) for text in texts_of(batch)]
             yield {"lang": [x[0] for x in found], "entropy": [x[3] for x in found], "n": [x[4] for x in found]}
 
     seen = map_rows(sample.where("part = 0").select("text"), measure, "lang string, entropy double, n bigint")
@@ -241,7 +241,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_column: str =
 
     def predict(batches):
         for batch in batches:
-            found = [shared.value.identify(text) for text in batch["text"].to_pylist()]
+            found = [shared.value.identify(text) for text in texts_of(batch)]
             yield {"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found],
                    "rejected": [x[2] for x in found]}
 

@@ -23,8 +23,8 @@ from feedline.llm.tokens import encoder
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 65_536
-#: Documents that a task holds while it packs them.
-DOCS_HELD = 2048
+#: Documents that a task encodes before it packs them.
+DOCS_HELD = 512
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, context int, step_group bigint")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import documents_of, map_rows
+from feedline.llm.shared import documents_of, map_rows, texts_of
 from feedline.operators.components import min_label_components
 from feedline.session import written
 
@@ -59,7 +59,7 @@ def nearest_code_word() -> np.ndarray:
     code = np.zeros_like(numbers)
     for bit in range(12):
         code ^= np.where(numbers >> np.uint64(bit) & np.uint64(1), np.uint64(GENERATOR << bit), np.uint64(0))
-    nearest = np.empty(1 << HALF_BITS, np.uint32)
+    nearest = np.empty(1 << HALF_BITS, np.uint16)
     for weight in range(4):
         for error in masks(HALF_BITS, weight):
             nearest[code ^ error] = numbers
@@ -71,7 +71,7 @@ def anchors(fingerprints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarra
     nearest = nearest_code_word()
     low = fingerprints & np.uint64((1 << HALF_BITS) - 1)
     high = fingerprints >> np.uint64(HALF_BITS) & np.uint64((1 << HALF_BITS) - 1)
-    around = [[nearest[half[:, None] ^ masks(HALF_BITS, w)] for w in range(reach + 1)] for half in (low, high)]
+    around = [[nearest[half[:, None] ^ masks(HALF_BITS, w)].astype(np.uint32) for w in range(reach + 1)] for half in (low, high)]
     found = np.concatenate([
         (a[:, :, None] << np.uint32(12) | b[:, None, :]).reshape(len(fingerprints), -1)
         for i, a in enumerate(around[0]) for b in around[1][:reach + 1 - i]], axis=1)
@@ -87,7 +87,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_
     def make(batches):
         for batch in batches:
             yield {"doc_id": batch["doc_id"],
-                   "fingerprint": [simhash(text, shingle_words) for text in batch["text"].to_pylist()]}
+                   "fingerprint": [simhash(text, shingle_words) for text in texts_of(batch)]}
 
     return map_rows(documents_of(docs, id_column, text_column), make, "doc_id bigint, fingerprint bigint")
 

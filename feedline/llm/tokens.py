@@ -12,8 +12,9 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
-#: Pieces that a worker remembers; it starts anew beyond them.
-PIECES_KEPT = 1_000_000
+#: Pieces that a worker remembers; beyond them it forgets long ones, which seldom come again.
+PIECES_KEPT = 600_000
+LONG_PIECE = 8
 
 
 class PieceEncoder:
@@ -36,7 +37,8 @@ class PieceEncoder:
         """
         pieces = [text.split(" ") for text in texts]
         if len(self.known) > PIECES_KEPT:
-            self.known = {}
+            short = {x: ids for x, ids in self.known.items() if len(x) <= LONG_PIECE}
+            self.known = short if len(short) < PIECES_KEPT // 2 else {}
         new = list(set(chain.from_iterable(p[1:] for p in pieces)).difference(self.known))
         self.known.update(zip(new, self._encode([f" {x}" for x in new]), strict=True))
         self.known.update((x, None) for x in new if not x or x[0].isspace())
