@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -32,6 +33,8 @@ FREQUENT = 256
 MOST_BITS = 1 << 29
 #: Bits in each part of a bitmap that Spark builds.
 PART_BITS = 32_768
+#: Rows that tasks put together before they hand them on.
+ROWS_GATHERED = 16_384
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,13 @@ def gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
     return found ^ found >> np.uint64(32)
 
 
+def passage_hashes(units: np.ndarray, window: int) -> np.ndarray:
+    """A hash of ``window`` units from each place on, from two grams that cover them."""
+    gram = 1 << window.bit_length() - 1
+    found = gram_hashes(units, gram)
+    return found[:len(units) - window + 1] * np.uint64(0x9E3779B97F4A7C15) ^ found[window - gram:]
+
+
 def segments(units: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """(anchor hash, anchor's place, first passage, number of passages) of each segment."""
     if len(units) < window:
@@ -62,13 +72,10 @@ def segments(units: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...
     hashes, width = gram_hashes(units, gram), window - gram + 1
     low = np.uint64(len(hashes).bit_length())
     order = hashes >> low << low | np.arange(len(hashes), dtype=np.uint64)  # the first of equal ones is smallest
-    padded = np.full(-(-len(order) // width) * width, np.iinfo(np.uint64).max)
-    padded[:len(order)] = order
-    blocks = padded.reshape(-1, width)
-    to_left = np.minimum.accumulate(blocks, axis=1).ravel()
-    to_right = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    passages = len(units) - window + 1
-    least = np.minimum(to_right[:passages], to_left[width - 1:width - 1 + passages])
+    passages, least, length = len(units) - window + 1, order, 1
+    while 2 * length <= width:  # the smallest of ``length`` grams from each place on
+        least, length = np.minimum(least[:-length], least[length:]), 2 * length
+    least = np.minimum(least[:passages], least[width - length:])
     at = (least & (np.uint64(1) << low) - np.uint64(1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     return hashes[at[first]], at[first], first, np.diff(np.append(first, passages))
@@ -93,6 +100,23 @@ class Bitmap:
         return (self.bytes[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def gathered(parts: Iterator[dict]) -> Iterator[dict]:
+    """The columns of many documents put together, since a batch costs the same however small it is."""
+    def together(held: list[dict]) -> dict:
+        return {name: np.concatenate([p[name] for p in held]) if isinstance(held[0][name], np.ndarray)
+                else list(chain.from_iterable(p[name] for p in held)) for name in held[0]}
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(next(iter(part.values())))
+        if rows >= ROWS_GATHERED:
+            yield together(held)
+            held, rows = [], 0
+    if held:
+        yield together(held)
+
+
 SEGMENT = "anchor bigint, place int, doc_id bigint, start bigint, passages int, content binary"
 
 
@@ -111,7 +135,7 @@ def repeated_passages(docs: DataFrame, units: Units, compare: Callable[[list[dic
                 if len(hashes):
                     yield {"anchor": hashes.view(np.int64)}
 
-    counts = written(map_rows(docs.select("text"), anchors, "anchor bigint").groupBy("anchor").agg(
+    counts = written(map_rows(docs.select("text"), lambda b: gathered(anchors(b)), "anchor bigint").groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
     context = docs.sparkSession.sparkContext
     repeated = context.broadcast(Bitmap(counts, "anchor"))
@@ -148,34 +172,46 @@ def repeated_passages(docs: DataFrame, units: Units, compare: Callable[[list[dic
             yield dict(zip(("doc_id", "start", "stop"), zip(*found), strict=True))
 
     runs = "doc_id bigint, start bigint, stop bigint"
-    groups = map_rows(docs, lambda b: cut(b, False), SEGMENT).repartition("anchor").sortWithinPartitions(
+    groups = map_rows(docs, lambda b: gathered(cut(b, False)), SEGMENT).repartition("anchor").sortWithinPartitions(
         "anchor", "doc_id", "start")
     found = map_rows(groups, compared, runs)
     if counts.where(F.col("n") > FREQUENT).isEmpty():
         return found
-    return found.unionByName(_of_frequent(map_rows(docs, lambda b: cut(b, True), SEGMENT), units, later_only))
+    return found.unionByName(_of_frequent(map_rows(docs, lambda b: gathered(cut(b, True)), SEGMENT), units, later_only))
 
 
 def _of_frequent(rows: DataFrame, units: Units, later_only: bool) -> DataFrame:
     """Runs within segments of frequent anchors: equal segments are counted first, then the passages of different ones."""
+    def likely(batches):
+        for batch in batches:
+            for content in batch["content"].to_pylist():
+                yield {"likely": passage_hashes(units.read(content)[0], units.window).view(np.int64)}
+
     def passages(batches):
         for batch in batches:
             columns = ("doc_id", "start", "n", "content")
             for doc_id, start, n, content in zip(*(batch[c].to_pylist() for c in columns), strict=True):
-                parts = units.split(content)
-                k = len(parts) - units.window + 1
-                digests = b"".join(xxhash.xxh3_128_digest(units.join(parts[i:i + units.window])) for i in range(k))
-                high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-                yield {"high": high, "low": low, "doc_id": [doc_id] * k, "start": range(start, start + k), "n": [n] * k}
-
-    rows = written(rows.withColumn("segment", F.sha2(F.concat(F.col("place").cast("string").cast("binary"),
-                                                              F.col("content")), 256)), "frequent-segments")
+                places = np.flatnonzero(repeated.value.has(passage_hashes(units.read(content)[0], units.window)))
+                if len(places):
+                    parts, k = units.split(content), len(places)
+                    digests = b"".join(
+                        xxhash.xxh3_128_digest(units.join(parts[i:i + units.window])) for i in places.tolist())
+                    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                    yield {"high": high, "low": low, "doc_id": np.full(k, doc_id), "start": start + places,
+                           "n": np.full(k, n)}
+
+    rows = written(rows.select("doc_id", "start", "passages", "content",
+                               F.unhex(F.md5("content")).alias("segment")), "frequent-segments")
     kinds = written(rows.groupBy("segment").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"),
         F.first("content").alias("content")), "different-segments")
     members = rows.select("segment", "doc_id", "start", "passages").join(
         kinds.where("n > 1").select("segment", "first"), "segment")
-    single = written(map_rows(kinds.select("first.*", "n", "content"), passages,
+    # Most passages of different segments occur once; a bitmap tells them before they are shuffled with their places.
+    counts = written(map_rows(kinds.select("content"), lambda b: gathered(likely(b)), "likely bigint").groupBy(
+        "likely").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("likely"), "repeated-passages")
+    repeated = kinds.sparkSession.sparkContext.broadcast(Bitmap(counts, "likely"))
+    single = written(map_rows(kinds.select("first.*", "n", "content"), lambda b: gathered(passages(b)),
                               "high bigint, low bigint, doc_id bigint, start bigint, n bigint"), "frequent-passages")
     passage = single.groupBy("high", "low")
     if later_only:
