@@ -7,7 +7,6 @@ from feedline.functions.parsing import (
     distributor_of_file,
     file_name_of,
     lenient_integer,
-    number_parses,
     path_part,
 )
 from feedline.functions.calendar import date_code, iso_week, iso_year, month_start, week_monday
@@ -15,7 +14,7 @@ from feedline.functions.text import norm_brand, units_value
 
 __all__ = [
     "brand_folder_of", "date_from_file_name", "date_text_of", "distributor_of_file",
-    "file_name_of", "lenient_integer", "number_parses", "path_part",
+    "file_name_of", "lenient_integer", "path_part",
     "date_code", "iso_week", "iso_year", "month_start", "week_monday",
     "norm_brand", "units_value",
 ]

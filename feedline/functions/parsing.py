@@ -41,11 +41,6 @@ def lenient_integer(c: Column | str, type_name: str) -> Column:
     return F.when(simple, t.cast(type_name)).otherwise(F.when(in_range, exact.cast(type_name)))
 
 
-def number_parses(c: Column | str, type_name: str) -> Column:
-    """True when the cell is null or parses into ``type_name``; false otherwise."""
-    cell = _col(c)
-    return cell.isNull() | lenient_integer(cell, type_name).isNotNull()
-
 
 def path_part(path: Column | str, n: int) -> Column:
     """The n-th (1-based) '/'-separated part of a path, null when absent."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedline.functions.parsing import (
     brand_folder_of,
@@ -51,13 +50,6 @@ def feed_to_bronze(feed: DataFrame, path_col: str = "file_path",
     return out.select(*BRONZE_COLUMNS)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select, order and cast columns by name; extra columns drop, a missing one fails."""
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"input lacks columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
 
 def bronze_to_silver_rows(bronze: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Silver projection before dedup: the market is the first 3 characters of the distributor.

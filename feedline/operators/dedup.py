@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.schemas import BUSINESS_KEY, BUSINESS_KEY_WITH_BRAND, WINNER_ORDER
+from feedline.schemas import BUSINESS_KEY, WINNER_ORDER
 
 _RANK = "__winner_rank"
 
@@ -27,9 +27,3 @@ def keep_latest(df: DataFrame, key: Sequence[str] = BUSINESS_KEY,
     return (df.withColumn(_RANK, F.row_number().over(w))
               .where(F.col(_RANK) == 1)
               .drop(_RANK))
-
-
-def dedup_silver(silver_rows: DataFrame, with_brand: bool = False) -> DataFrame:
-    """Silver winners under the standard business key, or the key that includes the brand."""
-    key = BUSINESS_KEY_WITH_BRAND if with_brand else BUSINESS_KEY
-    return keep_latest(silver_rows, key, WINNER_ORDER)
