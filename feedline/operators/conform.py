@@ -29,13 +29,15 @@ def typed_cell(name: str) -> Column:
 
 
 def feed_to_bronze(feed: DataFrame, path_col: str = "file_path",
-                   load_time: Column | None = None) -> DataFrame:
+                   load_time: Column | None = None, carry: list[str] | None = None) -> DataFrame:
     """Bronze rows from feed lines, one per line, repeats kept.
 
     * ``brand_folder`` is the second part of the file path, ``file_name`` its last part;
     * ``date_reported`` comes from the file name (null when it carries no valid date);
     * ``load_timestamp`` is the delivery's arrival time unless a load time is given;
     * numbers are parsed leniently, text cells are kept exactly as delivered.
+
+    ``carry`` names extra feed columns to keep alongside.
     """
     df = align_feed_columns(feed)
     fname = file_name_of(F.col(path_col))
@@ -46,9 +48,9 @@ def feed_to_bronze(feed: DataFrame, path_col: str = "file_path",
         date_from_file_name(fname).alias("date_reported"),
         fname.alias("file_name"),
         load_ts.cast("timestamp").alias("load_timestamp"),
+        *(carry or []),
     )
-    return out.select(*BRONZE_COLUMNS)
-
+    return out.select(*BRONZE_COLUMNS, *(carry or []))
 
 
 def bronze_to_silver_rows(bronze: DataFrame, carry: list[str] | None = None) -> DataFrame:

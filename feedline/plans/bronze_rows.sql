@@ -18,5 +18,6 @@ SELECT
   CASE WHEN regexp_full_match(split_part(regexp_extract(regexp_extract(file_path, '[^/]*$'), '[^_]*$'), '.', 1), '[0-9]{8}')
        THEN TRY_CAST(try_strptime(split_part(regexp_extract(regexp_extract(file_path, '[^/]*$'), '[^_]*$'), '.', 1), '%Y%m%d') AS DATE) END AS date_reported,
   regexp_extract(file_path, '[^/]*$') AS file_name,
-  received_at AS load_timestamp
+  received_at AS load_timestamp,
+  file_path
 FROM report_lines

@@ -1,10 +1,11 @@
 """Reference SQL (DuckDB dialect) stating what each report returns.
 
 The ``.sql`` files beside the plans are plain SELECT statements over the
-tables, registered as views under their names, and over two shared derived
-relations: ``bronze`` (every feed line typed) and ``silver`` (the latest row
-per business key).  :func:`reference_sql` returns a self-contained statement
-with those two relations prepended as common table expressions.
+tables, registered as views under their names, and over shared derived
+relations: ``bronze`` (every feed line typed), ``typed_lines`` (the same with
+its file path) and ``silver`` (the latest row per business key).
+:func:`reference_sql` returns a self-contained statement with those relations
+prepended as common table expressions.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def available() -> list[str]:
 
 def with_layers(body: str) -> str:
     """A statement over ``bronze`` and ``silver`` made self-contained."""
-    prefix = f"WITH bronze AS ({_read('bronze_rows')}), silver AS ({_read('silver_rows')})"
+    prefix = (f"WITH typed_lines AS ({_read('bronze_rows')}), bronze AS (SELECT * EXCLUDE (file_path) FROM typed_lines), "
+              f"silver AS ({_read('silver_rows')})")
     return f"{prefix}\nSELECT * FROM ({body.strip().rstrip(';')})"
 
 
