@@ -2,10 +2,15 @@
 
 from datetime import datetime
 
+import pytest
+
+from feedline.operators.enrich import flatten_groups
+from feedline.plans.common import silver_rows
 from feedline.plans.deliveries import judge_deliveries
-from feedline.plans.layers import gold_partitioned_refresh
+from feedline.plans.layers import gold_partitioned_refresh, publish_to_warehouse
 from feedline.plans.reference_sql import reference_sql
 from feedline.plans.stock import plan_transfers
+from feedline.sources.tables import read_dimensions
 from tests.helpers import assert_same_rows, duck
 
 
@@ -47,3 +52,15 @@ def test_gold_by_date_equals_a_full_refresh(spark, sf001):
     expected = duck(sf001, reference_sql("gold_refresh")).drop(columns=run_time)
     for cut in (datetime(2026, 1, 1), datetime(2027, 1, 5), datetime(2028, 1, 1)):
         assert_same_rows(gold_partitioned_refresh(spark, sf001, cut).drop(run_time), expected)
+
+
+def test_gold_is_published_in_another_format(spark, sf001, tmp_path):
+    tables = {role: f"{tmp_path}/{role}" for role in ("market", "calendar", "product", "customer")}
+    for role, table in read_dimensions(spark, sf001).items():
+        table.write.orc(tables[role])
+    silver, run_time = silver_rows(spark, sf001), "METADATA_TECHNICAL_load_timestamp"
+    publish_to_warehouse(spark, silver, tables, f"{tmp_path}/gold", "orc")
+    with pytest.raises(RuntimeError):
+        publish_to_warehouse(spark, silver.limit(0), tables, f"{tmp_path}/gold", "orc")
+    assert_same_rows(flatten_groups(spark.read.orc(f"{tmp_path}/gold")).drop(run_time),
+                     duck(sf001, reference_sql("gold_refresh")).drop(columns=run_time))
