@@ -5,20 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedline.session import written
+
 ROWS_AT_ONCE = 512
+#: Column that tells rows apart, whatever their ids.
+ROW_KEY = "_row_key"
 
 
-def documents_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, text) of every row; a null text counts as empty.
+def documents_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *more: Column) -> DataFrame:
+    """(doc_id, text) of every row, and ``more`` columns; a null text counts as empty.
 
-    Only these two columns are read, so other columns and their names don't matter.
+    Only these columns are read, so others and their names don't matter.
     """
     return docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), *more)
+
+
+def numbered(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` with a unique number in ``ROW_KEY``, written so that every later read finds the same numbers."""
+    return written(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), job)
 
 
 def map_rows(df: DataFrame, make: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
