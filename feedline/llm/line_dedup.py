@@ -3,7 +3,8 @@
 Every three consecutive lines of a document are hashed.  A window that also
 starts earlier (in a document with a smaller id, or further up in the same one)
 is removed; the lines of a document's removed windows are merged into spans.
-Shorter documents have no window and stay as they are.
+All lines of a shorter document are one window, which only equals that of a
+document with the same lines.
 """
 
 from __future__ import annotations
@@ -22,19 +23,20 @@ WINDOW_LINES = 3
 def repeated_line_spans(rows: DataFrame) -> DataFrame:
     """(ROW_KEY, spans) of rows with repeated lines; spans are [start, stop) of line numbers from 0.
 
-    ``rows`` has ROW_KEY, doc_id and text.
+    ``rows`` has ROW_KEY, doc_id and text.  The span of a document shorter than
+    a window stops beyond its end.
     """
-    def key(hashes, i):
+    def key(hashes, i):  # lines that a short document lacks are null, which leaves a hash as it is
         three = [F.get(hashes, i + k) for k in range(WINDOW_LINES)]
         return F.struct(F.xxhash64(*three).alias("key"), F.hash(*three).alias("check"))
 
     blank = F.xxhash64(*[F.xxhash64(F.lit(""))] * WINDOW_LINES)
     hashed = rows.select(
-        ROW_KEY, "doc_id", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes"))
+        ROW_KEY, "doc_id", "text", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - WINDOW_LINES, F.lit(0)))
     windows = written(
-        hashed.where(F.size("hashes") >= WINDOW_LINES)
-        .select(ROW_KEY, "doc_id", F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.size("hashes") - WINDOW_LINES), lambda i: key(F.col("hashes"), i))).alias("line", "w"))
+        hashed.where((F.size("hashes") >= WINDOW_LINES) | F.col("text").rlike(r"\S"))
+        .select(ROW_KEY, "doc_id", F.posexplode(F.transform(starts, lambda i: key(F.col("hashes"), i))).alias("line", "w"))
         .select(ROW_KEY, "doc_id", "line", "w.key", "w.check").where(F.col("key") != blank), "line-windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY, "line")
     repeated = windows.groupBy("key", "check").agg(
@@ -54,10 +56,11 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """One row per row of ``docs``: doc_id, n_lines, n_removed, text (the lines that stay).
 
     The first occurrence of each window stays, but for lines that a repeated
-    window also covers.  Windows of three empty lines are not compared.  A null
-    text is one empty line.  Rows that repeat an id are documents of their own,
-    in any order; those without an id come after all others.  The columns named
-    in ``carried`` are added as one struct of that name.
+    window also covers.  Windows of three empty lines and shorter documents
+    without any visible character are not compared.  A null text is one empty
+    line.  Rows that repeat an id are documents of their own, in any order;
+    those without an id come after all others.  The columns named in
+    ``carried`` are added as one struct of that name.
     """
     more = [F.struct(*carried).alias("carried")] if carried else []
     rows = numbered(documents_of(docs, id_column, text_column, *more), "line-documents")

@@ -202,6 +202,13 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_documents(spark):
+    rows = [(1, "a\nb"), (2, "a"), (3, "a\nb"), (4, "a\nb\nc"), (5, "a"), (6, "b\na"), (7, None), (8, ""), (9, " \n"), (10, " \n"),
+            (11, "a\nb\n"), (12, "a\nb")]
+    got = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")), "n_removed", "text")
+    assert got == {i: (0, t or "") for i, t in rows} | {3: (2, ""), 5: (1, ""), 12: (2, "")}
+
+
 def test_languages(spark, empty):
     r = random.Random(2)
     parts = {"x1": ["ba", "na", "mo", "lu"], "y1": ["sté", "krü", "vlo", "zig"]}
