@@ -31,6 +31,8 @@ CODE_BITS = 21
 LETTER = (1 << CODE_BITS) - 1
 #: Characters of a text beyond which its entropy is taken as settled.
 SETTLED = 400
+#: A language with fewer labelled documents keeps none back from its model.
+FEWEST_HELD_BACK = 10
 
 
 @lru_cache(maxsize=1)
@@ -175,29 +177,32 @@ def fit(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
 
 
 def train_models(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
-                 id_column: str = "doc_id", docs_per_language: int = 4000, max_languages: int = 200,
-                 false_rejections: float = 0.001, margin: float = 1.5, always_allowed: float = 0.75) -> LanguageModels:
-    """Fit the models on about ``docs_per_language`` documents of each of the most frequent languages.
+                 id_column: str = "doc_id", docs_per_language: int = 4000, false_rejections: float = 0.001,
+                 margin: float = 1.5, always_allowed: float = 0.75) -> LanguageModels:
+    """Fit the models on about ``docs_per_language`` documents of each labelled language.
 
     The documents are chosen by a hash of their ids; a tenth of them is kept
     back to calibrate the rejection, which would reject ``false_rejections`` of
     these before ``margin`` widens the limit.  An entropy of up to
     ``always_allowed`` nats per character above the usual one is never too high
-    for a long text, so few labelled documents don't make the limit tight.  Rows without a language or a text
-    are left out.  Without labelled rows there are no languages, and every text
-    is unknown.
+    for a long text, so few labelled documents don't make the limit tight.  A
+    language with under ``FEWEST_HELD_BACK`` of them keeps none back and rejects
+    nothing.  Rows without a language or a text are left out.  Without labelled
+    rows there are no languages, and every text is unknown.
     """
     rows = labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-    sizes = rows.groupBy(F.col(language_column).alias("lang")).agg(F.count(F.lit(1)).alias("n")).orderBy(
-        F.desc("n"), "lang").limit(max_languages).collect()
+    sizes = rows.groupBy(F.col(language_column).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()
     if not sizes:
         return fit({})
     spread = 1_000_000
-    shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], -(-docs_per_language * spread // r["n"]))])
+    shares = labelled.sparkSession.createDataFrame(
+        [(str(r["lang"]), -(-docs_per_language * spread // r["n"]), r["n"] < FEWEST_HELD_BACK) for r in sizes],
+        "lang string, share bigint, few boolean")
     place = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("sample")), F.lit(spread))
-    sample = rows.where(place < shares[F.col(language_column)]).select(
-        F.col(language_column).alias("lang"), F.col(text_column).alias("text"),
-        F.pmod(F.xxhash64(F.lit("part"), F.col(id_column).cast("string")), F.lit(10)).alias("part"))
+    sample = rows.select(
+        F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"), place.alias("place"),
+        F.pmod(F.xxhash64(F.lit("part"), F.col(id_column).cast("string")), F.lit(10)).alias("part"),
+    ).join(F.broadcast(shares), "lang").where("place < share").withColumn("part", F.expr("if(few, 1, part)"))
 
     def count(batches):
         for batch in batches:

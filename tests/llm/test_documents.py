@@ -225,6 +225,15 @@ def test_languages(spark, empty):
     assert by_id(language_id.identify_languages(labelled.limit(1), nothing), "lang_pred") == {0: ("und",)}
 
 
+def test_every_labelled_language_has_a_model(spark):
+    # Made-up languages, each with three letters of its own.
+    texts = {f"l{k}": " ".join(3 * ["".join(chr(0x4E00 + 3 * k + i) for i in range(3))]) for k in range(230)}
+    rows = [(20 * k + i, text, lang) for k, (lang, text) in enumerate(texts.items()) for i in range(1 + k % 12)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify_languages(labelled, language_id.train_models(labelled))
+    assert by_id(found, "lang_pred", "rejected") == {i: (lang, False) for i, _, lang in rows}
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "http://a.Example.NET/en/1?x"), (2, "https://b.net#/en/"), (3, "http://x.example.com/de/9"), (4, None),
             (5, "no-scheme/en"), (6, "http://y.org/fr/"), (7, "http://notexample.net/en/1"), (8, "http://b.net"),
