@@ -10,6 +10,7 @@ its smoothed share of good pages is too low.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,30 +40,29 @@ def rule_of(host, path, rules: tuple = RULES):
     return found
 
 
-def path_templates(pages: DataFrame, max_depth: int = 8, many: int = 20, least_share: float = 0.02) -> DataFrame:
+def path_templates(pages: DataFrame, many: int = 20, least_share: float = 0.02) -> DataFrame:
     """``pages`` (page_id, host, path) with the column template.
 
     A node with more than ``many`` different children turns those with less
-    than ``least_share`` of its pages into a wildcard.  What lies below
-    ``max_depth`` segments is one wildcard.
+    than ``least_share`` of its pages into a wildcard.  Each level of the tree
+    reads only the pages whose path goes on there.
     """
     rows = written(pages.select("page_id", "host", "path", F.filter(
         F.split("path", "/"), lambda s: s != "").alias("segments"), F.col("host").alias("node")), "url-segments")
     deepest = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    for depth in range(min(deepest, max_depth)):
-        here = rows.withColumn("segment", F.get("segments", F.lit(depth)))
-        children = here.where("segment is not null").groupBy("node", "segment").agg(F.count(F.lit(1)).alias("n"))
+    ended = []
+    for depth in range(deepest):
+        ended.append(rows.where(F.size("segments") <= depth))
+        here = rows.where(F.size("segments") > depth).withColumn("segment", F.get("segments", F.lit(depth)))
+        children = here.groupBy("node", "segment").agg(F.count(F.lit(1)).alias("n"))
         nodes = children.groupBy("node").agg(F.sum("n").alias("pages"), F.count(F.lit(1)).alias("kinds"))
         fixed = children.join(nodes, "node").where(
             (F.col("kinds") <= many) | (F.col("n") >= least_share * F.col("pages"))).select(
             "node", "segment", F.lit(True).alias("fixed"))
         rows = written(here.join(fixed, ["node", "segment"], "left").select(
             "page_id", "host", "path", "segments",
-            F.when(F.col("segment").isNull(), F.col("node")).otherwise(F.concat_ws(
-                "/", "node", F.when(F.col("fixed"), F.col("segment")).otherwise(ANY))).alias("node")), "url-nodes")
-    below = F.size("segments") > max_depth
-    return rows.select("page_id", "host", "path",
-                       F.when(below, F.concat("node", F.lit(f"/{ANY}{ANY}"))).otherwise(F.col("node")).alias("template"))
+            F.concat_ws("/", "node", F.when(F.col("fixed"), F.col("segment")).otherwise(ANY)).alias("node")), "url-nodes")
+    return reduce(DataFrame.unionByName, ended, rows).select("page_id", "host", "path", F.col("node").alias("template"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES, least_purity: float = 0.5,

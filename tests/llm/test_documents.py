@@ -249,3 +249,14 @@ def test_url_rules_and_templates(spark):
     assert {got[i]["verdict"] for i in range(100, 160)} == {"block"} and {got[i]["verdict"] for i in range(200, 260)} == {"allow"}
     assert got[100]["template"] == "shop.com/spam/*"
     assert url_filter.judge_urls(pages.limit(0), labels).count() == 0
+
+
+def test_url_templates_of_deep_paths(spark):
+    deep = "/".join("abcdefghi")
+    rows = [(i, f"http://shop.com/{deep}/{'news' if i % 2 else 'spam'}/{i}.html") for i in range(120)] + [(500, "http://shop.com/a")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(100)], "page_id bigint, good boolean")
+    got = {r["page_id"]: (r["template"], r["verdict"]) for r in url_filter.judge_urls(pages, labels).collect()}
+    assert len(got) == len(rows) and got[500][1] == "allow"
+    assert {got[i] for i in range(0, 120, 2)} == {(f"shop.com/{deep}/spam/*", "block")}
+    assert {got[i] for i in range(1, 120, 2)} == {(f"shop.com/{deep}/news/*", "allow")}
