@@ -1,8 +1,9 @@
 """The operators applied to the whole tables of a folder.
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
-(page_id, url), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text), each a Parquet file or folder.
+(page_id, url), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding), each a Parquet file or
+folder.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import (decontamination, exact_dedup, language_id, line_dedup, packing, simhash, substring_dedup,
-                          suffix_dedup, token_files, url_filter)
+from feedline.llm import (decontamination, exact_dedup, language_id, lexical_search, line_dedup, packing, simhash,
+                          substring_dedup, suffix_dedup, token_files, url_filter, vector_search)
 from feedline.llm.tokens import read_tokenizer
 from feedline.session import new_run_folder
 
@@ -98,3 +99,13 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of each document without passages of 20 words that occur earlier."""
     found = substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors most like each hundredth one."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
