@@ -8,23 +8,22 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.functions.xlsx import encode_workbook, read_sheets
+from feedline.functions.xlsx import Workbook, encode_workbook
 from feedline.plans.files import archive_plan
 from feedline.plans.layers import load_bronze, rebuild_silver
 from feedline.schemas import FEED_COLUMNS
 from feedline.sinks.archive import apply_archive
-from feedline.sinks.csv_split import write_split
+from feedline.sinks.csv_split import split_workbooks
 from feedline.sources.listing import listing_from_folder, manifest
 from feedline.sources.tables import read_bronze, read_silver
-from feedline.sources.workbooks import scan_workbooks
 
 
 def test_workbook_round_trip_keeps_text_exact():
     rows = [["Norvik", 'Kest 7+ "édition", caja', "9491276475031648", None, ""]]
     data = encode_workbook([("Norvik", ["Brand", "Model", "EAN_code", "Price", "Currency"], rows)], {"market": "IDN"})
-    (name, got), = list(read_sheets(data))
-    assert name == "Norvik"
-    assert got[1] == ["Norvik", 'Kest 7+ "édition", caja', "9491276475031648", None, ""]
+    book = Workbook(data)
+    assert book.sheets == ["Norvik"]
+    assert list(book.rows("Norvik"))[1] == ["Norvik", 'Kest 7+ "édition", caja', "9491276475031648", None, ""]
 
 
 def test_reader_handles_shared_strings_and_sparse_cells():
@@ -46,8 +45,9 @@ def test_reader_handles_shared_strings_and_sparse_cells():
                    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
                    '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="C2" t="str"><v>8784438096098778</v></c></row>'
                    '</sheetData></worksheet>')
-    got = list(read_sheets(buf.getvalue(), {"Talmo"}))
-    assert got == [("Talmo", [["Brand", None, "EAN_code"], ["Talmo", None, "8784438096098778"]])]
+    book = Workbook(buf.getvalue())
+    assert book.sheets == ["Other", "Talmo"]
+    assert list(book.rows("Talmo")) == [["Brand", None, "EAN_code"], ["Talmo", None, "8784438096098778"]]
 
 
 def _write(path, data: bytes):
@@ -66,7 +66,7 @@ def test_split_writes_csvs_and_reports_bad_files(spark, tmp_path):
     listing = listing_from_folder(spark, root)
     books = manifest(listing, "landing").select("path")
     status = {(r["workbook_path"], r["sheet"]): (r["status"], r["rows"], r["dest"])
-              for r in write_split(scan_workbooks(spark, root, books), root, listing.limit(0)).collect()}
+              for r in split_workbooks(spark, root, books, listing.limit(0)).collect()}
     assert status[("landing/SOUTH KOREA/AAADST1_20261228.XLSX", "Norvik")] == (
         "written", 1, "transformed/norvik/AAADST1_20261228.csv")
     assert status[("landing/GERMANY/BAD_20261228.xlsx", None)][0] == "error"
