@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: Characters trimmed from numbers: white space of ASCII and Unicode, the no-break space and the byte order mark.
+WHITE_SPACE = "".join(map(chr, [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]))
 DATE_TEXT_PATTERN = r"^[0-9]{8}$"
 
 
@@ -33,12 +36,13 @@ def lenient_integer(c: Column | str, type_name: str) -> Column:
     goes through an exact decimal and a range check, so no cast can fail and
     nothing depends on the ANSI setting.
     """
-    t = F.trim(_col(c))
-    simple = t.rlike(rf"^[+-]?[0-9]{{1,{_FAST_DIGITS[type_name]}}}$")
+    text = _col(c)
+    t = F.trim(text, F.lit(WHITE_SPACE))
+    simple = text.rlike(rf"^[+-]?[0-9]{{1,{_FAST_DIGITS[type_name]}}}$")
     exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
     lo, hi = _RANGE[type_name]
     in_range = (exact > F.lit(str(lo)).cast("decimal(38,0)")) & (exact < F.lit(str(hi)).cast("decimal(38,0)"))
-    return F.when(simple, t.cast(type_name)).otherwise(F.when(in_range, exact.cast(type_name)))
+    return F.when(simple, text.cast(type_name)).otherwise(F.when(in_range, exact.cast(type_name)))
 
 
 

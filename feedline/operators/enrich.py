@@ -67,19 +67,27 @@ def join_calendar(fact: DataFrame, calendar: DataFrame, max_rows: int = BROADCAS
     return out.drop("__join_date")
 
 
-def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                     buckets: int, salt_source: Sequence[str] | None = None) -> DataFrame:
-    """Left join that stays balanced when a few keys hold most fact rows.
-
-    Each fact row gets a salt in [0, buckets) from a hash of its own columns
-    (stable under task retries, unlike ``rand``); the dimension is replicated
-    once per salt value.  Matching on (key, salt) gives the plain join's rows.
+def salted_sides(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, buckets: int,
+                 hot_share: float = 0.01) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``__salt`` that spreads the hot keys over ``buckets`` tasks.
+
+    A frequent-items pass over the fact's keys names those that may hold more than
+    ``hot_share`` of the rows (at most ``1 / hot_share``).  Only their dimension rows
+    are copied, once for each salt.  Fact rows without a key match nothing and are
+    spread as well.  Salts are hashes of the row, so repeated tasks get the same.
     """
-    cols = list(salt_source) if salt_source else fact.columns
-    salted = fact.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
-    dim_rep = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = (salted[fact_key] == dim_rep[dim_key]) & (salted["__salt"] == dim_rep["__salt"])
-    return salted.join(dim_rep, cond, "left").drop(salted["__salt"]).drop(dim_rep["__salt"])
+    hot = [x for x in fact.stat.freqItems([fact_key], hot_share).first()[0] if x is not None]
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(buckets)).cast("int")
+    salt = F.when(F.col(fact_key).isNull() | F.col(fact_key).isin(hot), spread).otherwise(0)
+    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return fact.withColumn("__salt", salt), dim.withColumn("__salt", F.explode(copies))
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, buckets: int) -> DataFrame:
+    """Left join that stays balanced when a few keys hold most fact rows; see ``salted_sides``."""
+    salted, copied = salted_sides(fact, dim, fact_key, dim_key, buckets)
+    cond = (salted[fact_key] == copied[dim_key]) & (salted["__salt"] == copied["__salt"])
+    return salted.join(copied, cond, "left").drop(salted["__salt"]).drop(copied["__salt"])
 
 
 def join_product(fact: DataFrame, product: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -62,3 +62,19 @@ def written(df: DataFrame, job: str) -> DataFrame:
     location = f"{new_run_folder(df.sparkSession, job)}/rows"
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def put_in_place(spark: SparkSession, staged: str, location: str) -> None:
+    """Give a finished table's folder its final name; the folder that had it goes only then."""
+    fs, new = _hadoop_path(spark, staged)
+    place = spark._jvm.org.apache.hadoop.fs.Path(location)
+    earlier = spark._jvm.org.apache.hadoop.fs.Path(f"{staged}-replaced")
+    had_one = fs.exists(place)
+    if had_one and not fs.rename(place, earlier):
+        raise OSError(f"{location} could not be set aside")
+    if not fs.rename(new, place):
+        if had_one:
+            fs.rename(earlier, place)
+        raise OSError(f"{staged} could not be moved to {location}")
+    if had_one:
+        fs.delete(earlier, True)

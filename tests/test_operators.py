@@ -161,3 +161,16 @@ def test_long_chain_of_links_is_one_component(spark):
     links = [(f"s{i:04d}", f"g{i + d}") for i in range(300) for d in (0, 1)]
     got = min_label_components(spark.createDataFrame(links, "node string, group string")).collect()
     assert {(r["node"], r["label"]) for r in got} == {(f"s{i:04d}", "s0000") for i in range(300)}
+
+
+def test_only_hot_keys_are_copied(spark):
+    from feedline.operators.enrich import salted_sides
+    fact = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(1000)] + [(None, i) for i in range(100)], "k int, v int")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(500)], "dk int, w string")
+    salted, copied = salted_sides(fact, dim, "k", "dk", 8, hot_share=0.1)
+    copies = {r["dk"]: r["count"] for r in copied.groupBy("dk").count().collect()}
+    assert copies[1] == 8 and sum(n > 1 for n in copies.values()) <= 10
+    assert salted.where("k = 1").select("__salt").distinct().count() == 8
+    assert salted.where("k is null").select("__salt").distinct().count() == 8
+    plain = fact.join(dim, fact["k"] == dim["dk"], "left")
+    assert sorted(map(str, salted_left_join(fact, dim, "k", "dk", 8).collect())) == sorted(map(str, plain.collect()))

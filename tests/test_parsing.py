@@ -19,7 +19,7 @@ def ansi(spark, request):
 CELLS = [
     ("12.0", 12), ("12.7", 12), ("-12.7", -12), (" 7 ", 7), ("abc", None), ("3000000000", None),
     ("1e3", 1000), ("+5", 5), (".5", 0), ("1,234", None), ("N/A", None), ("", None), ("   ", None),
-    (None, None), ("2147483647", 2147483647), ("-2147483648", -2147483648), ("2147483648", None),
+    ("\t7\u00a0", 7), ("\u2003\n-8", -8), ("7\u00a07", None), (None, None), ("2147483647", 2147483647), ("-2147483648", -2147483648), ("2147483648", None),
 ]
 
 
