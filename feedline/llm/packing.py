@@ -5,8 +5,8 @@ longer than the largest context first fills whole sequences of that size.  What
 is left goes to the tier of the smallest context that holds it.  Each tier is
 packed from the longest down: a piece opens a sequence, and its gap is filled
 with pieces of the same and of shorter tiers, the last one cut to fit.  Only a
-task's last sequence can stay short.  Sequences of one context size form step
-groups with equal numbers of tokens.
+task's last sequence can stay short.  Sequences of one context size are counted
+over all tasks and form step groups with equal numbers of tokens.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from collections import deque
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from feedline.llm.shared import documents_of, map_rows
-from feedline.llm.tokens import encoder
+from feedline.llm.tokens import PIECES_KEPT, encoder
+from feedline.session import written
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 65_536
@@ -27,17 +29,17 @@ STEP_TOKENS = 65_536
 DOCS_HELD = 512
 
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-          "sequence_id bigint, offset bigint, context int, step_group bigint")
+          "sequence_id bigint, offset bigint, context int, task int, place bigint")
 
 
 class Packer:
     """Sequences from documents that arrive in blocks; see the module's text for the order of work."""
 
-    def __init__(self, contexts: tuple[int, ...], first_id: int, step_tokens: int = STEP_TOKENS):
-        self.contexts, self.next_id, self.step_tokens = sorted(contexts, reverse=True), first_id, step_tokens
+    def __init__(self, contexts: tuple[int, ...], task: int):
+        self.contexts, self.task, self.next_id = sorted(contexts, reverse=True), task, task << 36
         self.tiers: list[deque] = [deque() for _ in self.contexts]
         self.made = dict.fromkeys(self.contexts, 0)
-        self.first_id, self.out = first_id, []
+        self.out = []
 
     def _route(self, piece: tuple) -> None:
         """A piece (document, start, length) goes to the smallest context that holds it."""
@@ -45,12 +47,10 @@ class Packer:
         self.tiers[fit].append(piece)
 
     def _close(self, pieces: list[tuple], context: int) -> None:
-        per_step = max(1, self.step_tokens // context)
-        step = self.first_id + self.made[context] // per_step * len(self.contexts) + self.contexts.index(context)
         offset = 0
         for (doc_id, ids), start, length in pieces:
             self.out.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), len(ids) // 4,
-                             self.next_id, offset, context, step))
+                             self.next_id, offset, context, self.task, self.made[context]))
             offset += length
         self.made[context] += 1
         self.next_id += 1
@@ -88,24 +88,27 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, contexts: tuple[int, ...] = CONTEXTS,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", step_tokens: int = STEP_TOKENS,
+                   pieces_kept: int = PIECES_KEPT) -> DataFrame:
     """One row per piece of a document: where its ids start in the document and where they lie in a sequence.
 
     Null and empty texts are packed as the end id alone.  Rows that repeat an
     id are packed as documents of their own.  An empty table gives no rows.
     Each id of a document lies in exactly one piece; offsets within a sequence
-    have no gaps.
+    have no gaps.  ``step_group`` numbers groups of sequences of one context that
+    have ``step_tokens`` tokens together; only the last group of a context can
+    have fewer.  ``pieces_kept`` bounds the workers' memory for known text.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches):
-        packer = Packer(contexts, TaskContext.get().partitionId() << 36)
+        packer = Packer(contexts, TaskContext.get().partitionId())
         names = [field.split()[0] for field in SCHEMA.split(", ")]
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
             for at in range(0, len(doc_ids), DOCS_HELD):
                 texts = batch["text"][at:at + DOCS_HELD].to_pylist()
-                for doc_id, ids in zip(doc_ids[at:at + DOCS_HELD], encoder(tokenizer_json).encode(texts), strict=True):
+                for doc_id, ids in zip(doc_ids[at:at + DOCS_HELD], encoder(tokenizer_json, pieces_kept).encode(texts), strict=True):
                     packer.add(doc_id, ids + end)
                 packer.pack()
                 if packer.out:
@@ -115,4 +118,11 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, contexts:
         if packer.out:
             yield dict(zip(names, zip(*packer.out), strict=True))
 
-    return map_rows(documents_of(docs, id_column, text_column), pack, SCHEMA)
+    pieces = written(map_rows(documents_of(docs, id_column, text_column), pack, SCHEMA), "packed-pieces")
+    made = pieces.groupBy("context", "task").agg((F.max("place") + 1).alias("made"))
+    before = F.sum("made").over(Window.partitionBy("context").orderBy("task")) - F.col("made")
+    number = F.floor((F.col("before") + F.col("place")) / F.greatest(F.lit(1), F.floor(step_tokens / F.col("context"))))
+    sizes = F.array(*[F.lit(size) for size in sorted(contexts)])
+    return pieces.join(made.select("context", "task", before.alias("before")), ["context", "task"]).select(
+        *[field.split()[0] for field in SCHEMA.split(", ")[:-2]],
+        (number * len(contexts) + F.array_position(sizes, F.col("context")) - 1).alias("step_group"))

@@ -20,14 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import documents_of, map_rows
+from feedline.llm.shared import documents_of, map_rows, texts_of
 from feedline.llm.tokens import encoder
+from feedline.session import written
 
 DOCS_PER_BLOCK = 512
 BYTES_PER_BLOCK = 8 << 20
 DICTIONARY_BYTES = 112_640
 #: Each training sample is at most this long; longer documents give several.
 SAMPLE_BYTES = 16_384
+#: The training samples together are at most about this long.
+ALL_SAMPLES_BYTES = 32 << 20
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -45,7 +48,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     Null and empty texts are stored as the end id alone.  Rows that repeat an
     id are all stored.  The dictionary is trained on about ``sample_docs``
-    documents, chosen by a hash of their ids.
+    documents, chosen by a hash of their ids.  Rows without an id come first in
+    the files and can only be read with all others.
     """
     spark = docs.sparkSession
     rows = documents_of(docs, id_column, text_column)
@@ -58,13 +62,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         return [np.frombuffer(ids + end, "<u4").astype(kind).tobytes() for ids in encoder(tokenizer_json).encode(texts)]
 
     def train(batches):
-        samples = [s for b in batches for s in serialized(b["text"].to_pylist())]
+        samples, size = [], 0
+        for text in (text for batch in batches for text in texts_of(batch)):
+            if size < ALL_SAMPLES_BYTES:
+                samples += (one := serialized([text]))
+                size += len(one[0])
         trained = train_dictionary(samples)
         yield {"bytes": [trained], "sha256": [hashlib.sha256(trained).hexdigest()]}
 
     spread = 1 << 40
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(spread)) < spread * sample_docs // max(rows.count(), sample_docs)
-    sample = rows.where(chosen).select("text").coalesce(1)
+    # Written first: all tasks look for the sample, and one trains on it.
+    sample = written(rows.where(chosen).select("text"), "dictionary-sample").coalesce(1)
     map_rows(sample, train, "bytes binary, sha256 string").write.parquet(f"{path}/dictionary")
     dictionary = spark.read.parquet(f"{path}/dictionary").first()
     trained, sha256 = (bytes(dictionary["bytes"]), dictionary["sha256"]) if dictionary else (b"", "")
@@ -74,7 +83,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         shard, number, held = TaskContext.get().partitionId(), 0, []
 
         def block():
-            return {"shard": [shard], "block": [number], "first_id": [held[0][0]], "last_id": [held[-1][0]],
+            # Ids are in order, after rows without one.
+            first = next((x[0] for x in held if x[0] is not None), None)
+            return {"shard": [shard], "block": [number], "first_id": [first], "last_id": [held[-1][0]],
                     "doc_ids": [[x[0] for x in held]], "n_tokens": [[x[1] for x in held]],
                     "ends": [np.cumsum([len(x[2]) for x in held])], "frames": [b"".join(x[2] for x in held)],
                     "id_bytes": [int(kind[-1])], "dictionary_sha256": [sha256]}

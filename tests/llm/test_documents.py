@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from feedline.llm import (decontamination, exact_dedup, language_id, line_dedup, packing, repeats, simhash,
                           substring_dedup, suffix_dedup, token_files, url_filter)
-from feedline.llm.tokens import read_tokenizer
+from feedline.llm.tokens import PieceEncoder, read_tokenizer
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string, fingerprint string, start string"
 
@@ -81,10 +81,25 @@ def test_token_files_round_trip(spark, docs, texts, empty, tmp_path):
         if i % 5 == 0:
             assert token_files.read_tokens(spark, path, i) == [ids]
     assert by_id(token_files.read_token_index(spark, path), "start", "n_tokens", "ids_crc32") == want
+    odd = docs.sparkSession.createDataFrame([(None, "no id"), (7, "a b"), (7, "c")], "doc_id bigint, text string")
+    token_files.write_token_files(odd, f"{path}-odd", vocabulary, end_id=2)
+    assert sorted(token_files.read_tokens(spark, f"{path}-odd", 7)) == sorted(
+        plain.encode(t, add_special_tokens=False).ids + [2] for t in ("a b", "c"))
     token_files.write_token_files(empty, f"{path}-none", vocabulary, end_id=2)
     assert token_files.read_token_index(spark, f"{path}-none").count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_give_the_ids_of_whole_texts(name):
+    parts = ["a", "Éa", " ", "\n", "\t", "b,", "12", "\r\n", "the"]
+    r = random.Random(6)
+    texts = ["".join(r.choices(parts, k=r.randrange(9))) for _ in range(600)]
+    plain = Tokenizer.from_str(tokenizer(name))
+    encoder = PieceEncoder(tokenizer(name), pieces_kept=20)
+    found = [x for i in range(0, len(texts), 50) for x in encoder.encode(texts[i:i + 50])]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_token_once(docs, texts, empty):
     vocabulary = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_str(vocabulary)
@@ -98,6 +113,12 @@ def test_packing_places_every_token_once(docs, texts, empty):
             assert group[at].tolist() == [0, *ends.tolist()[:-1]]
             assert ends.iloc[-1] == lengths[key[0]] if lengths else ends.iloc[-1] <= group["context"].iloc[0]
     assert set(pieces["doc_id"]) == set(ids)
+    # Three tasks pack the documents, but only the last group of a context may have few sequences.
+    grouped = packing.pack_documents(docs, vocabulary, end_id=1, step_tokens=4096).toPandas()
+    sizes = grouped.groupby(["context", "step_group"])["sequence_id"].nunique().reset_index()
+    for context, groups in sizes.groupby("context"):
+        assert (groups.sort_values("step_group")["sequence_id"].iloc[:-1] == 4096 // context).all()
+    assert grouped.groupby("step_group")["context"].nunique().max() == 1
     assert packing.pack_documents(empty, vocabulary, end_id=1).count() == 0
 
 
