@@ -61,7 +61,8 @@ def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in their training sequences."""
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack_documents(docs, tokenizer, end_id=1)
+    # Workers still hold memory from the stages before, so they remember less text than packing alone could.
+    return packing.pack_documents(docs, tokenizer, end_id=1, pieces_kept=400_000)
 
 
 STAGES = [
