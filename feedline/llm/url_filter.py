@@ -44,25 +44,34 @@ def path_templates(pages: DataFrame, many: int = 20, least_share: float = 0.02)
     """``pages`` (page_id, host, path) with the column template.
 
     A node with more than ``many`` different children turns those with less
-    than ``least_share`` of its pages into a wildcard.  Each level of the tree
-    reads only the pages whose path goes on there.
+    than ``least_share`` of its pages into a wildcard.  Segments that all pages of
+    a node share are passed in one step, so the steps are as many as the places
+    where paths part, however long the paths are.
     """
-    rows = written(pages.select("page_id", "host", "path", F.filter(
-        F.split("path", "/"), lambda s: s != "").alias("segments"), F.col("host").alias("node")), "url-segments")
-    deepest = rows.agg(F.max(F.size("segments"))).first()[0] or 0
+    rows = written(pages.select("page_id", "host", "path", F.col("host").alias("node"), F.filter(
+        F.split("path", "/"), lambda s: s != "").alias("rest")), "url-segments")
     ended = []
-    for depth in range(deepest):
-        ended.append(rows.where(F.size("segments") <= depth))
-        here = rows.where(F.size("segments") > depth).withColumn("segment", F.get("segments", F.lit(depth)))
+    while True:
+        # What the first and the last of a node's paths share, all paths between them share.
+        shared = rows.groupBy("node").agg(F.min("rest").alias("low"), F.max("rest").alias("high")).select("node", F.when(
+            F.col("low") == F.col("high"), F.size("low")).otherwise(F.array_position(F.zip_with(
+                "low", "high", lambda a, b: a.eqNullSafe(b)), False) - 1).cast("int").alias("steps"))
+        moved = written(rows.join(shared, "node").select(
+            "page_id", "host", "path", F.concat_ws("/", "node", F.slice("rest", 1, F.col("steps"))).alias("node"),
+            F.slice("rest", F.col("steps") + 1, F.size("rest")).alias("rest")), "url-shared-segments")
+        ended.append(moved.where(F.size("rest") == 0))
+        here = moved.where(F.size("rest") > 0).withColumn("segment", F.get("rest", F.lit(0)))
+        if here.isEmpty():
+            break
         children = here.groupBy("node", "segment").agg(F.count(F.lit(1)).alias("n"))
         nodes = children.groupBy("node").agg(F.sum("n").alias("pages"), F.count(F.lit(1)).alias("kinds"))
         fixed = children.join(nodes, "node").where(
             (F.col("kinds") <= many) | (F.col("n") >= least_share * F.col("pages"))).select(
             "node", "segment", F.lit(True).alias("fixed"))
         rows = written(here.join(fixed, ["node", "segment"], "left").select(
-            "page_id", "host", "path", "segments",
-            F.concat_ws("/", "node", F.when(F.col("fixed"), F.col("segment")).otherwise(ANY)).alias("node")), "url-nodes")
-    return reduce(DataFrame.unionByName, ended, rows).select("page_id", "host", "path", F.col("node").alias("template"))
+            "page_id", "host", "path", F.concat_ws("/", "node", F.when(F.col("fixed"), F.col("segment")).otherwise(ANY)).alias("node"),
+            F.slice("rest", 2, F.size("rest")).alias("rest")), "url-nodes")
+    return reduce(DataFrame.unionByName, ended).select("page_id", "host", "path", F.col("node").alias("template"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES, least_purity: float = 0.5,
@@ -90,10 +99,13 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple = RULES, least_
     own, shared = F.try_divide("good", "n"), F.try_divide("all_good", "all_n")
     spread = F.sqrt(F.try_divide(shared * (1 - shared), F.col("n")))
     alike = F.coalesce(F.abs(own - shared) <= significance * spread, F.lit(True))
-    n, kept = F.when(alike, F.col("all_n")).otherwise(F.col("n")), F.when(alike, F.col("all_good")).otherwise(F.col("good"))
-    purity = branches.join(groups, "siblings").crossJoin(F.broadcast(overall)).select(
+    # Branches alike are judged together, each other one by itself.
+    placed = branches.join(groups, "siblings").select(
         F.col("template").alias("branch"), F.when(alike, F.col("siblings")).otherwise(F.col("template")).alias("merged"),
-        ((kept + smoothing * F.col("usual")) / (n + smoothing)).alias("purity"))
+        alike.alias("alike"), "n", "good")
+    sums = placed.groupBy("merged", "alike").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    purity = placed.drop("n", "good").join(sums, ["merged", "alike"]).crossJoin(F.broadcast(overall)).select(
+        "branch", "merged", ((F.col("good") + smoothing * F.col("usual")) / (F.col("n") + smoothing)).alias("purity"))
 
     verdict = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
     for rule, said in rules:
