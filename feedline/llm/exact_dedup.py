@@ -25,7 +25,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Of equal texts the smallest id stays (``keep_id``).  Null texts count as
     empty, and all empty texts are equal.  Rows that repeat an id with the same
-    text share one verdict.  An empty table gives no rows.  At most
+    text share one verdict.  Rows without an id go if a row with one has their
+    text; else they all stay.  An empty table gives no rows.  At most
     ``1 / frequent_share`` digests are broadcast.
     """
     rows = documents_of(docs, id_column, text_column)
@@ -39,8 +40,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     marked = digests.join(F.broadcast(frequent), "text_sha256", "left")
     same_text = Window.partitionBy("text_sha256")
-    rest = marked.where(F.col("keep_id").isNull()).select(
+    rest = marked.where(F.col("group_size").isNull()).select(
         "doc_id", "text_sha256", F.min("doc_id").over(same_text).alias("keep_id"),
         F.count(F.lit(1)).over(same_text).alias("group_size"))
-    return marked.where(F.col("keep_id").isNotNull()).unionByName(rest).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return marked.where(F.col("group_size").isNotNull()).unionByName(rest).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -70,6 +70,14 @@ def test_exact_duplicates(docs, texts, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.0005, 0.4])
+def test_exact_duplicates_without_ids(spark, share):
+    rows = [(None, "a"), (2, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "c"), (5, "d")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), frequent_share=share)
+    assert sorted(map(str, ((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got.collect()))) == sorted(map(str, [
+        (None, 2, 2, False), (2, 2, 2, True), (None, None, 2, True), (None, None, 2, True), (5, 5, 2, True), (5, 5, 2, True), (5, 5, 1, True)]))
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, tmp_path):
     path, vocabulary = str(tmp_path / "files"), tokenizer("byte_bpe_50k.json")
     token_files.write_token_files(docs, path, vocabulary, end_id=2)
