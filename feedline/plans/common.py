@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedline.operators.conform import bronze_to_silver_rows, feed_to_bronze
 from feedline.operators.dedup import keep_latest
 from feedline.schemas import BUSINESS_KEY, BUSINESS_KEY_WITH_BRAND, SILVER_COLUMNS, WINNER_ORDER
-from feedline.sources.tables import read_feed
+from feedline.session import folder_exists
+from feedline.sources.tables import SILVER_TABLE, read_feed, read_silver
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,4 +31,11 @@ def silver_from_bronze(bronze: DataFrame, with_brand: bool = False,
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, with_brand: bool = False) -> DataFrame:
+    """Silver rows for reports: the published table ``<tables_dir>/silver`` if there is one, else made from the feed.
+
+    The variant with the brand in its key is always made from the feed.
+    """
+    published = f"{tables_dir.rstrip('/')}/{SILVER_TABLE}"
+    if not with_brand and folder_exists(spark, published):
+        return read_silver(spark, published)
     return silver_from_bronze(bronze_rows(spark, tables_dir), with_brand)

@@ -46,6 +46,11 @@ def _hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def folder_exists(spark: SparkSession, location: str) -> bool:
+    fs, path = _hadoop_path(spark, location)
+    return fs.exists(path)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     location = f"{shared_root(spark)}/feedline-runs/{job}-{uuid.uuid4().hex[:12]}"

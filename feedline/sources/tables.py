@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedline.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 FEED_TABLE = "report_lines"
+SILVER_TABLE = "silver"
 LISTING_TABLE = "landing_objects"
 MARKETS = "markets"
 CALENDAR = "calendar_days"

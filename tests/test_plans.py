@@ -40,3 +40,13 @@ def test_feed_scan_reads_only_needed_columns(spark, sf001):
     from feedline.plans.quality import date_from_filename, late_file_report
     assert "ReadSchema: struct<file_path:string>" in _plan(date_from_filename(spark, sf001))
     assert "ReadSchema: struct<file_path:string,received_at:timestamp>" in _plan(late_file_report(spark, sf001))
+
+
+def test_reports_read_a_published_silver_table(spark, sf001, tmp_path):
+    from feedline.plans import layers, sellout, stock
+    layers.load_bronze(layers.bronze_rows(spark, sf001), str(tmp_path / "bronze"))
+    layers.rebuild_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+    # The folder has no feed table, so the reports can't be made from one.
+    for report in (sellout.daily_sell_out, stock.latest_stock_position):
+        got, want = report(spark, str(tmp_path)), report(spark, sf001)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
