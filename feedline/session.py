@@ -69,11 +69,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def put_in_place(spark: SparkSession, staged: str, location: str) -> None:
-    """Give a finished table's folder its final name; the folder that had it goes only then."""
+def put_in_place(spark: SparkSession, staged: str, location: str) -> str | None:
+    """Give a finished table's folder its final name; returns where the folder that had it is now, if one had.
+
+    That folder is kept, for whatever rule old tables are removed by.
+    """
     fs, new = _hadoop_path(spark, staged)
     place = spark._jvm.org.apache.hadoop.fs.Path(location)
-    earlier = spark._jvm.org.apache.hadoop.fs.Path(f"{staged}-replaced")
+    replaced = f"{staged}-replaced"
+    earlier = spark._jvm.org.apache.hadoop.fs.Path(replaced)
     had_one = fs.exists(place)
     if had_one and not fs.rename(place, earlier):
         raise OSError(f"{location} could not be set aside")
@@ -81,5 +85,4 @@ def put_in_place(spark: SparkSession, staged: str, location: str) -> None:
         if had_one:
             fs.rename(earlier, place)
         raise OSError(f"{staged} could not be moved to {location}")
-    if had_one:
-        fs.delete(earlier, True)
+    return replaced if had_one else None
