@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.functions.xlsx import Workbook, encode_workbook
-from feedline.plans.files import archive_plan
+from feedline.plans.files import archive_plan, file_outcome_summary
 from feedline.plans.layers import load_bronze, rebuild_silver
 from feedline.schemas import FEED_COLUMNS
 from feedline.sinks.archive import apply_archive
@@ -142,3 +142,12 @@ def test_daily_run_archives_only_what_it_loaded(spark, sf001, tmp_path):
     left = {str(p.relative_to(tmp_path / "zone" / "landing")) for p in (tmp_path / "zone" / "landing").rglob("*.xlsx")}
     assert left == set(files) - {"A/AAADST1_20270104.xlsx"}
     assert spark.read.parquet(str(tmp_path / "zone" / "_tables" / "gold")).count() == 1
+
+
+def test_outcome_summary_counts_sources_that_share_a_destination(spark, tmp_path):
+    day = dt.datetime(2027, 1, 5, tzinfo=dt.timezone.utc)
+    paths = ["landing/GERMANY/A_20261228.xlsx", "landing/GERMANY/again/A_20261228.xlsx"]
+    spark.createDataFrame([(p, 10, day) for p in paths], "object_path string, size_bytes long, created_at timestamp") \
+        .write.parquet(f"{tmp_path}/landing_objects.parquet")
+    assert {tuple(r) for r in file_outcome_summary(spark, str(tmp_path)).collect()} == {
+        ("landing", "moved", 2, 20), ("all", "listed", 2, 20)}
