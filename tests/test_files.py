@@ -14,6 +14,7 @@ from feedline.plans.layers import load_bronze, rebuild_silver
 from feedline.schemas import FEED_COLUMNS
 from feedline.sinks.archive import apply_archive
 from feedline.sinks.csv_split import split_workbooks
+from feedline.sources.csv_feed import scan_feed_csvs
 from feedline.sources.listing import listing_from_folder, manifest
 from feedline.sources.tables import read_bronze, read_silver
 
@@ -151,3 +152,19 @@ def test_outcome_summary_counts_sources_that_share_a_destination(spark, tmp_path
         .write.parquet(f"{tmp_path}/landing_objects.parquet")
     assert {tuple(r) for r in file_outcome_summary(spark, str(tmp_path)).collect()} == {
         ("landing", "moved", 2, 20), ("all", "listed", 2, 20)}
+
+
+def test_csv_scan_shares_out_many_files_of_different_layouts(spark, tmp_path):
+    _write(f"{tmp_path}/transformed/savo/A 1_20261228.csv", b'Model,Brand,Promo\n"a ""b"",\nc",Savo,1\n\n"",,2\nshort\n')
+    files = [("transformed/savo/A 1_20261228.csv", "Model,Brand,Promo")]
+    for i in range(40):
+        _write(f"{tmp_path}/transformed/savo/B{i}_20261228.csv", f"Brand\nB{i}\n".encode())
+        files.append((f"transformed/savo/B{i}_20261228.csv", "Brand"))
+    scan = scan_feed_csvs(spark, str(tmp_path), spark.createDataFrame(files, "path string, header_line string"))
+    rows = scan.select("file_name", "brand_folder", "Brand", "Model", "Price").collect()
+    first = "A 1_20261228.csv"
+    assert sorted((tuple(r) for r in rows if r["file_name"] == first), key=str) == sorted([
+        (first, "savo", "Savo", 'a "b",\nc', None), (first, "savo", None, "", None), (first, "savo", None, "short", None)], key=str)
+    assert sorted(r["Brand"] for r in rows if r["file_name"] != first) == sorted(f"B{i}" for i in range(40))
+    # Files share tasks, so small ones don't cost a task each.
+    assert scan.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
