@@ -23,20 +23,20 @@ WINDOW_COUNTS = "window_start timestamp, market string, file_path string, lines
 
 
 def _count_batches(spark: SparkSession, source_dir: str, table: str, schema: str, checkpoint: str,
-                   count: Callable[[DataFrame], DataFrame]) -> None:
+                   count: Callable[[DataFrame], DataFrame], files_per_trigger: int) -> None:
     """Write ``count`` of every new micro-batch to its own folder of ``table``."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/batch=-1")
-    query = (feed_stream(spark, source_dir, files_per_trigger=2).writeStream
+    query = (feed_stream(spark, source_dir, files_per_trigger).writeStream
              .foreachBatch(lambda df, n: count(df).write.mode("overwrite").parquet(f"{table}/batch={n}"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def late_file_alerts(spark: SparkSession, source_dir: str, state_root: str) -> None:
+def late_file_alerts(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 2) -> None:
     """Count the lines of each delivery; ``late_alerts_table`` tells which are late."""
     root = state_root.rstrip("/")
     _count_batches(spark, source_dir, f"{root}/deliveries", ALERT_COUNTS, f"{root}/_checkpoints/deliveries",
-                   lambda df: df.groupBy("file_path", "received_at").agg(F.count(F.lit(1)).alias("lines")))
+                   lambda df: df.groupBy("file_path", "received_at").agg(F.count(F.lit(1)).alias("lines")), files_per_trigger)
 
 
 def late_alerts_table(spark: SparkSession, state_root: str, grace_hours: int = 48) -> DataFrame:
@@ -50,13 +50,13 @@ def late_alerts_table(spark: SparkSession, state_root: str, grace_hours: int = 4
         ((after - MICROS_PER_DAY) / MICROS_PER_HOUR).cast("bigint").alias("hours_late"), "lines")
 
 
-def arrival_windows(spark: SparkSession, source_dir: str, state_root: str) -> None:
+def arrival_windows(spark: SparkSession, source_dir: str, state_root: str, files_per_trigger: int = 2) -> None:
     """Count the lines of each file per hour of arrival and market."""
     root = state_root.rstrip("/")
     _count_batches(spark, source_dir, f"{root}/arrivals", WINDOW_COUNTS, f"{root}/_checkpoints/arrivals",
                    lambda df: df.groupBy(F.date_trunc("hour", "received_at").alias("window_start"),
                                          F.substring("Distributor_code", 1, 3).alias("market"),
-                                         "file_path").agg(F.count(F.lit(1)).alias("lines")))
+                                         "file_path").agg(F.count(F.lit(1)).alias("lines")), files_per_trigger)
 
 
 def arrival_windows_table(spark: SparkSession, state_root: str) -> DataFrame:
