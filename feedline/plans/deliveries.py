@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.calendar import month_start
@@ -86,14 +86,20 @@ def line_outcomes(feed: DataFrame) -> DataFrame:
     that line is the silver row.  Lines are counted before the window, so a
     key that many lines share has one row per delivery in it.
     """
-    lines = bronze_to_silver_rows(feed_to_bronze(feed, carry=["file_path"]), ["file_path"])
-    payload = [c for c in WINNER_ORDER if c != "load_timestamp"]
-    per_delivery = lines.groupBy(*BUSINESS_KEY, "file_path", "load_timestamp").agg(
+    # The path is kept as folder and name, and the market is read from the distributor again, so that no text travels twice.
+    lines = bronze_to_silver_rows(feed_to_bronze(feed, carry=["file_path"]), ["file_path"]).withColumn(
+        "folder", F.expr("left(file_path, length(file_path) - length(file_name))"))
+    key = [c for c in BUSINESS_KEY if c != "Market_code"]
+    payload = [c for c in WINNER_ORDER if c not in ("load_timestamp", "file_name")]
+    per_delivery = lines.groupBy(*key, "folder", "file_name", "load_timestamp").agg(
         F.count(F.lit(1)).alias("lines"), F.max(F.struct(*payload)).alias("best"))
-    latest = Window.partitionBy(*BUSINESS_KEY).orderBy(F.desc("load_timestamp"), F.desc("best"), F.desc("file_path"))
-    return per_delivery.select(
-        *BUSINESS_KEY, "file_path", F.col("load_timestamp").alias("received_at"), "lines", "best.Brand",
-        F.row_number().over(latest).alias("place"), F.first("file_path").over(latest).alias("winning_path"))
+    latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in ("load_timestamp", "file_name", "best", "folder")])
+    placed = per_delivery.withColumn("place", F.row_number().over(latest)).withColumn(
+        "winner", F.first(F.struct("folder", "file_name")).over(latest))
+    return placed.select(
+        F.substring("Distributor_code", 1, 3).alias("Market_code"), *key, F.concat("folder", "file_name").alias("file_path"),
+        F.col("load_timestamp").alias("received_at"), "lines", "best.Brand", "place",
+        F.concat("winner.folder", "winner.file_name").alias("winning_path"))
 
 
 def account_for_lines(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -123,8 +129,10 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, dims = read_feed(spark, tables_dir), read_dimensions(spark, tables_dir)
     account = written(account_for_lines(feed, dims), "delivery-account")
     totals = account.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "kept", "gold_rows")]).first()
-    silver = silver_from_bronze(feed_to_bronze(feed))
-    tables = (feed.count(), silver.count(), enrich(silver, dims).count())
+    deduplicated = Observation("silver rows")
+    silver = silver_from_bronze(feed_to_bronze(feed)).observe(deduplicated, F.count(F.lit(1)).alias("rows"))
+    in_gold = enrich(silver, dims).count()
+    tables = (feed.count(), deduplicated.get["rows"], in_gold)
     log.info("rows before dedup, after dedup and in gold: %s, %s, %s", *totals)
     if tuple(totals) != tables:
         raise RuntimeError(f"deliveries account for {tuple(totals)} rows of bronze, silver and gold, which hold {tables}")

@@ -6,11 +6,12 @@ import pytest
 
 from feedline.operators.enrich import flatten_groups
 from feedline.plans.common import silver_rows
-from feedline.plans.deliveries import judge_deliveries
+from feedline.plans.deliveries import delivery_reconciliation, judge_deliveries, line_outcomes
 from feedline.plans.layers import gold_partitioned_refresh, publish_to_warehouse
 from feedline.plans.reference_sql import reference_sql
 from feedline.plans.stock import plan_transfers
 from feedline.sources.tables import read_dimensions
+from feedline.streaming.ingest import FEED_SCHEMA
 from tests.helpers import assert_same_rows, duck
 
 
@@ -64,3 +65,23 @@ def test_gold_is_published_in_another_format(spark, sf001, tmp_path):
         publish_to_warehouse(spark, silver.limit(0), tables, f"{tmp_path}/gold", "orc")
     assert_same_rows(flatten_groups(spark.read.orc(f"{tmp_path}/gold")).drop(run_time),
                      duck(sf001, reference_sql("gold_refresh")).drop(columns=run_time))
+
+
+def test_lines_are_accounted_for_without_moving_a_text_twice(spark):
+    def line(path, day, sales="1"):  # made-up feed lines
+        return path, datetime(2027, 1, day), "Savo", "M", "5", "DEU1", "R", "S", "7", "EUR", "1", sales
+
+    # The last two tie up to their paths, of which the longer folder name is the smaller text.
+    paths = [f"transformed/{folder}/DEU1_20270104.csv" for folder in ("savo", "savo-2")]
+    outcomes = line_outcomes(spark.createDataFrame([line(paths[0], 5), line(paths[0], 5, "2"), line(paths[0], 6), line(paths[1], 6)], FEED_SCHEMA))
+    assert sorted((r.place, r.file_path, r.received_at.day, r.lines, r.winning_path, r.Market_code) for r in outcomes.collect()) == [
+        (1, paths[0], 6, 1, paths[0], "DEU"), (2, paths[1], 6, 1, paths[0], "DEU"), (3, paths[0], 5, 2, paths[0], "DEU")]
+    grouping = next(x for x in outcomes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x).split("]")[0]
+    assert "file_name" in grouping and "file_path" not in grouping and "Market_code" not in grouping
+
+
+def test_no_lines_need_no_account(spark, sf001, tmp_path):
+    for name in ("markets", "calendar_days", "products", "stores"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{tmp_path}/report_lines.parquet")
+    assert delivery_reconciliation(spark, str(tmp_path)).isEmpty()
