@@ -1,4 +1,4 @@
-"""Physical plans: pruning, broadcasts, partial top-1 and no Python in the layer jobs."""
+"""Physical plans: pruning, broadcasts, ranking by key and no Python in the layer jobs."""
 
 import datetime as dt
 
@@ -33,7 +33,18 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
         plan = _plan(silver_rows(spark, sf001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Ranking within the parts of the input, before the shuffle, would hold all of their lines in memory.
+    assert "WindowGroupLimit" in plan and "Partial" not in plan
+
+
+def test_feed_lines_are_not_sorted_before_they_are_brought_together_by_key(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(silver_rows(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    above, below = plan.rsplit("Exchange hashpartitioning", 1)
+    assert "Sort [" in above and "Sort [" not in below
 
 
 def test_feed_scan_reads_only_needed_columns(spark, sf001):
