@@ -57,6 +57,30 @@ def _write(path, data: bytes):
         f.write(data)
 
 
+def test_reader_keeps_the_rows_around_other_content():
+    """Rows in the usual form, in other forms and beside a long comment come in their order (made-up sheet)."""
+    rows = [["a", f"text {i}"] for i in range(5000)]
+    rows[2500] = ["a & b", "x\ry"]
+    made = io.BytesIO(encode_workbook([("Norvik", ["A", "B"], rows)]))
+    changed = io.BytesIO()
+    with zipfile.ZipFile(made) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            comment = b"<!-- " + b"<row><c><v>no</v></c></row>" * 30_000 + b" --></sheetData>"
+            new.writestr(name, old.read(name).replace(b"</sheetData>", b'<row r="5002"/>' + comment))
+    assert list(Workbook(changed.getvalue()).rows("Norvik")) == [["A", "B"], *rows[:2500], ["a & b", "x\ny"], *rows[2501:], []]
+
+
+def test_archive_shares_out_the_files_of_a_plan_in_one_part(spark, tmp_path):
+    root = str(tmp_path)
+    paths = [f"landing/GERMANY/A{i}_20261228.xlsx" for i in range(40)]
+    for path in paths:
+        _write(f"{root}/{path}", b"made-up bytes, not a workbook")
+    plan = archive_plan(listing_from_folder(spark, root), dt.date(2027, 1, 5)).coalesce(1)
+    moved = apply_archive(plan, root)
+    assert moved.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert {r["src"] for r in moved.collect() if r["status"] == "moved"} == set(paths)
+
+
 def test_split_writes_csvs_and_reports_bad_files(spark, tmp_path):
     root = str(tmp_path)
     header = FEED_COLUMNS
