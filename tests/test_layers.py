@@ -40,3 +40,15 @@ def test_merge_equals_rebuild_where_both_sides_lack_dates(spark, sf001):
     merged = silver_merge_upsert(spark, sf001, dt.datetime(2027, 1, 9, 4, 31, 23))
     assert merged.where("date_reported is null").count() > 0
     assert merged.exceptAll(whole.select(merged.columns)).isEmpty() and merged.count() == whole.count()
+
+
+def test_a_merge_ranks_rows_after_they_are_brought_together(spark, sf001, monkeypatch):
+    plans, keep_latest = [], layers.keep_latest
+
+    def seen(*args):
+        plans.append(keep_latest(*args)._jdf.queryExecution().executedPlan().toString())
+        return keep_latest(*args)
+
+    monkeypatch.setattr(layers, "keep_latest", seen)
+    layers.silver_merge_upsert(spark, sf001)
+    assert len(plans) == 1 and "WindowGroupLimit" in plans[0] and "Partial" not in plans[0]
