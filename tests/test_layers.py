@@ -52,3 +52,13 @@ def test_a_merge_ranks_rows_after_they_are_brought_together(spark, sf001, monkey
     monkeypatch.setattr(layers, "keep_latest", seen)
     layers.silver_merge_upsert(spark, sf001)
     assert len(plans) == 1 and "WindowGroupLimit" in plans[0] and "Partial" not in plans[0]
+
+
+def test_a_warehouse_table_that_is_replaced_at_the_end_is_written_once(spark, sf001, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(layers, "written", lambda df, job: copies.append(job) or df)
+    tables = {role: f"{sf001}/{name}.parquet" for role, name in
+              {"market": "markets", "calendar": "calendar_days", "product": "products", "customer": "stores"}.items()}
+    silver = layers.silver_rows(spark, sf001)
+    counts = layers.publish_to_warehouse(spark, silver, tables, f"{tmp_path}/gold", "parquet")
+    assert not copies and counts["rows"] == spark.read.parquet(f"{tmp_path}/gold").count() >= silver.count()
