@@ -62,3 +62,27 @@ def test_a_warehouse_table_that_is_replaced_at_the_end_is_written_once(spark, sf
     silver = layers.silver_rows(spark, sf001)
     counts = layers.publish_to_warehouse(spark, silver, tables, f"{tmp_path}/gold", "parquet")
     assert not copies and counts["rows"] == spark.read.parquet(f"{tmp_path}/gold").count() >= silver.count()
+
+
+def test_silver_by_date_is_ranked_and_sorted_after_a_single_shuffle(spark, sf001):
+    from feedline.plans.common import silver_by_date
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        silver = silver_by_date(bronze_rows(spark, sf001))
+        plan = silver._jdf.queryExecution().executedPlan().toString()
+        dates = silver.select("date_reported").rdd.glom().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
+    for part in dates:
+        days = [(r[0] is not None, r[0]) for r in part]
+        assert days == sorted(days)
+    whole = silver_rows(spark, sf001)
+    assert silver.exceptAll(whole).isEmpty() and silver.count() == whole.count()
+
+
+def test_gold_by_date_is_written_without_another_shuffle(spark, sf001, monkeypatch):
+    written, overwrite = [], layers.overwrite_partitions
+    monkeypatch.setattr(layers, "overwrite_partitions", lambda *args, **how: written.append(how) or overwrite(*args, **how))
+    layers.gold_partitioned_refresh(spark, sf001)
+    assert written == [{"gathered": True}] * 2
