@@ -192,3 +192,18 @@ def test_csv_scan_shares_out_many_files_of_different_layouts(spark, tmp_path):
     assert sorted(r["Brand"] for r in rows if r["file_name"] != first) == sorted(f"B{i}" for i in range(40))
     # Files share tasks, so small ones don't cost a task each.
     assert scan.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_folders_of_the_second_level_are_listed_side_by_side(spark, tmp_path, monkeypatch):
+    from feedline.sources import listing
+    for day in range(8):
+        place = tmp_path / "archive" / f"day{day}" / "brand"
+        place.mkdir(parents=True)
+        (place / "a.csv").write_text("x")
+    (tmp_path / "archive" / "b.csv").write_text("")
+    (tmp_path / "c.csv").write_text("")
+    monkeypatch.setattr(listing, "written", lambda df, job: df)
+    files = listing.listing_from_folder(spark, str(tmp_path))
+    paths = [r["path"] for r in files.collect()]
+    assert sorted(paths) == [*sorted(["archive/b.csv", *[f"archive/day{day}/brand/a.csv" for day in range(8)]]), "c.csv"]
+    assert files.where("path like '%/brand/%'").select(F.spark_partition_id()).distinct().count() > 1
